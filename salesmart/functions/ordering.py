@@ -12,22 +12,39 @@ count each, so a value shared by a third of all rows costs one row.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from salesmart.session import shared_dir
+from salesmart.session import run_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and
+    read it back, cutting its lineage.
 
     Used where one intermediate result feeds several branches of a plan, so
-    the expensive input is read once and a lost executor does not force the
-    whole lineage to be recomputed.
+    the expensive input is computed once (a single job, where an eager
+    ``checkpoint()`` computes its input twice) and a lost executor never
+    forces the lineage before it to be recomputed.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep ``df`` (memory, spilling to disk) for the several branches of
+    one plan that read it, so its input is computed once.
+
+    A lost block is recomputed from lineage; the range bounds of a range
+    exchange are fixed once per shuffle, so a recomputed block holds the
+    same rows. Use :func:`materialize` instead when the result must not
+    change after its input is modified.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _partition_count(df: DataFrame) -> int:
@@ -45,9 +62,9 @@ def running_total(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_w", weight.cast("long"))
     )
-    # The range boundaries come from a sample; fixing the partitioned rows
-    # keeps the per-partition totals and the rows they offset consistent.
-    ranged = materialize(ranged)
+    # The range boundaries come from a sample; keeping the partitioned rows
+    # makes the per-partition totals and the rows they offset agree.
+    ranged = reuse(ranged)
     offsets = (
         ranged.groupBy("_part")
         .agg(F.sum("_w").alias("_t"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.ordering import materialize
+from salesmart.functions.ordering import reuse
 from salesmart.schema import FOREIGN_KEYS, NUMERIC_TYPE, PRIMARY_KEY, REQUIRED, STRING_WIDTH
 
 FACT_TABLES = ("fact_sales", "fact_sales_batch")
@@ -115,10 +115,33 @@ def _table_as(name: str) -> str:
     return {"fact_sales_batch": "fact_sales", "dim_doctor_batch": "dim_doctor"}.get(name, name)
 
 
-def problem_counts(name: str, df: DataFrame) -> DataFrame:
+def _orphan_flags(df: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame, list]:
+    """Left-join each dimension's keys to a fact table; returns the flagged
+    rows and (column, 'orphan', condition) checks on them."""
+    checks = []
+    for column, dim_name in FOREIGN_KEYS.items():
+        if column not in df.columns:
+            continue
+        keys = (
+            dims[dim_name]
+            .select(F.col(PRIMARY_KEY[dim_name]).alias(column))
+            .filter(F.col(column).isNotNull())
+            .distinct()
+            .withColumn(f"_has_{column}", F.lit(True))
+        )
+        df = df.join(keys, column, "left")
+        checks.append((column, "orphan", F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()))
+    return df, checks
+
+
+def problem_counts(name: str, df: DataFrame, dims: dict[str, DataFrame] | None = None) -> DataFrame:
     """(column_name, problem, violation_count, total_rows) for one table, in
-    one scan, including zero counts."""
+    one scan, including zero counts. With ``dims``, orphan foreign keys of a
+    fact table are counted in the same pass."""
     checks = _problems(name, df, _table_as(name))
+    if dims is not None and name in FACT_TABLES:
+        df, orphan_checks = _orphan_flags(df, dims)
+        checks = checks + orphan_checks
     sums = [
         F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(f"c{i}")
         for i, (_, _, cond) in enumerate(checks)
@@ -160,23 +183,25 @@ def conform_to_schema(tables: dict[str, DataFrame]) -> DataFrame:
 
 def integrity_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Key, reference and type violations per table, check and column, with
-    the table's row count."""
+    the table's row count. Each table is read twice: once for all per-row
+    checks (orphan keys of the fact tables included) and once for repeated
+    keys."""
     frames = []
     dims = {n: tables[n] for n in FOREIGN_KEYS.values()}
+    checks = {"null_required": "null_key", "too_long": "too_long", "overflow": "overflow",
+              "orphan": "orphan"}
     for name, df in tables.items():
         key = PRIMARY_KEY[name]
-        # a few rows per table, read by three branches below
-        counts = materialize(problem_counts(name, df))
-        totals = counts.select("total_rows").limit(1)
-        typed = counts.filter(F.col("problem").isin("too_long", "overflow")).select(
-            F.col("problem").alias("check_name"), "column_name",
-            F.col("violation_count").alias("violating_rows"), "total_rows",
-        )
-        null_key = counts.filter(
-            (F.col("problem") == "null_required") & (F.col("column_name") == key)
+        # a few rows per table, read by the two branches below
+        counts = reuse(problem_counts(name, df, dims))
+        per_row = counts.filter(
+            (F.col("problem") != "null_required") | (F.col("column_name") == key)
         ).select(
-            F.lit("null_key").alias("check_name"), "column_name",
-            F.col("violation_count").alias("violating_rows"), "total_rows",
+            F.element_at(F.create_map(*[F.lit(x) for kv in checks.items() for x in kv]), F.col("problem"))
+            .alias("check_name"),
+            "column_name",
+            F.col("violation_count").alias("violating_rows"),
+            "total_rows",
         )
         dup = (
             df.filter(F.col(key).isNotNull())
@@ -184,24 +209,14 @@ def integrity_summary(tables: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") > 1)
             .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violating_rows"))
-            .crossJoin(F.broadcast(totals))
+            .crossJoin(F.broadcast(counts.select("total_rows").limit(1)))
             .select(
                 F.lit("duplicate_key").alias("check_name"), F.lit(key).alias("column_name"),
                 "violating_rows", "total_rows",
             )
         )
-        parts = [typed, null_key, dup]
-        if name in FACT_TABLES:
-            orphans = (
-                orphan_facts({name: df}, dims)
-                .groupBy(F.col("key_column").alias("column_name"))
-                .agg(F.count(F.lit(1)).alias("violating_rows"))
-                .crossJoin(F.broadcast(totals))
-                .select(F.lit("orphan").alias("check_name"), "column_name", "violating_rows", "total_rows")
-            )
-            parts.append(orphans)
         frames.append(
-            _union(parts)
+            per_row.unionByName(dup)
             .filter(F.col("violating_rows") > 0)
             .select(F.lit(name).alias("table_name"), "check_name", "column_name",
                     "violating_rows", "total_rows")

@@ -17,7 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import growth_percent, mean, per_thousand, ratio
-from salesmart.functions.ordering import exact_percentiles, materialize, with_rank
+from salesmart.functions.ordering import exact_percentiles, reuse, with_rank
 
 TOP_BAND = "Top Performer"
 MIDDLE_BAND = "Average Performer"
@@ -66,7 +66,7 @@ def rep_performance(
         "marketing_roi", ratio("total_revenue", "total_marketing_spend")
     )
     # the aggregate feeds two ranks, the percentiles and the output
-    base = materialize(joined)
+    base = reuse(joined)
     cut = exact_percentiles(base, "total_revenue", {"p_top": top_fraction, "p_low": low_fraction})
     revenue = F.col("total_revenue").cast("double")
     ranked = with_rank(base, "total_revenue", "revenue_rank")
@@ -113,7 +113,7 @@ def territory_analysis(
     rows = territory.select(
         "territory_key", "territory_name", "region", "state", "population", "market_potential"
     ).join(per_territory, "territory_key", "inner")
-    rows = materialize(rows)
+    rows = reuse(rows)
     overall = rows.agg(mean("total_revenue").alias("_mean_revenue"))
     revenue = F.col("total_revenue").cast("double")
     return rows.crossJoin(F.broadcast(overall)).select(

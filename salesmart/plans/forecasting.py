@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.ordering import materialize
+from salesmart.functions.ordering import materialize, reuse
 from salesmart.ml import features as fx
 from salesmart.ml import forest
 from salesmart.session import run_folder
@@ -74,7 +74,7 @@ class Training:
         rows = _rows(Star.read(spark, folder))
         # the vocabulary is fitted on all complete rows, before the split
         self.vocabulary = fx.Vocabulary.fit(rows)
-        self.split = materialize(fx.ordered_split(rows, order))
+        self.split = reuse(fx.ordered_split(rows, order))
         self.train = self.split.filter(F.col("split") == "train").drop("split")
         self.test = self.split.filter(F.col("split") == "test").drop("split")
         self.train_rows = self.train.count()
