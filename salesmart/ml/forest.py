@@ -1,9 +1,9 @@
 """Revenue regression forest: training, scoring, metrics and importances.
 
 MLlib trains the trees across executors on binned features; only the model
-and a handful of scalars reach the driver. The train rows are range
-partitioned on their grain before fitting, so the same data always gives
-the same partitions and, with the fixed seed, the same forest.
+and a handful of scalars reach the driver. The train rows are hash
+partitioned on their grain and sorted before fitting, so the same data
+always gives the same partitions and, with the fixed seed, the same forest.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.ml import features as fx
+from salesmart.session import shared_dir
 
 NUM_TREES = 100
 MAX_DEPTH = 10
@@ -64,14 +65,27 @@ def fit(
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
     partitions: int | None = None,
+    rows_per_partition: int = 1000,
 ) -> Forecaster:
-    """Fit the forest on model rows (grain, measures and lags)."""
+    """Fit the forest on model rows (grain, measures and lags).
+
+    The rows are spread over about one partition per ``rows_per_partition``
+    rows, at most the shuffle partition count: every tree level is one pass
+    over the data, so tiny partitions cost more in task overhead than they
+    gain in parallelism. Node ids are cached between levels.
+    """
     encoded_columns = fx.one_hot(train_rows, vocabulary).columns
     features = fx.feature_columns(encoded_columns, excluded, keys=())
     features = [c for c in features if c not in fx.CATEGORICAL and c != "split"]
-    n = partitions or int(train_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fixed = train_rows.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in fx.GRAIN])
-    fixed = fixed.sortWithinPartitions(*fx.GRAIN)
+    if partitions is None:
+        limit = int(train_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(limit, -(-train_rows.count() // rows_per_partition)))
+    n = partitions
+    shared_dir(train_rows.sparkSession)
+    # hash partitioning and a sort fix each partition's rows and their order
+    # (range bounds would come from a sample that differs run to run), and
+    # bagging draws per partition, so the same rows give the same forest
+    fixed = train_rows.repartition(n, *fx.GRAIN).sortWithinPartitions(*fx.GRAIN)
     assembled = fx.assemble(fx.one_hot(fixed, vocabulary), features)
     forest = RandomForestRegressor(
         featuresCol="features",
@@ -80,6 +94,7 @@ def fit(
         maxDepth=max_depth,
         seed=seed,
         featureSubsetStrategy="all",
+        cacheNodeIds=True,
     )
     return Forecaster(forest.fit(assembled), vocabulary, features)
 

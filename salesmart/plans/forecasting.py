@@ -71,7 +71,8 @@ class Training:
     """One training run: split rows, the fitted forecaster and its counts."""
 
     def __init__(self, spark: SparkSession, folder: str, order=fx.REGION_ORDER):
-        rows = _rows(Star.read(spark, folder))
+        # model rows feed the vocabulary, the split and the counts
+        rows = reuse(_rows(Star.read(spark, folder)))
         # the vocabulary is fitted on all complete rows, before the split
         self.vocabulary = fx.Vocabulary.fit(rows)
         self.split = reuse(fx.ordered_split(rows, order))
@@ -79,7 +80,13 @@ class Training:
         self.test = self.split.filter(F.col("split") == "test").drop("split")
         self.train_rows = self.train.count()
         self.test_rows = self.test.count()
-        self.forecaster = forest.fit(self.train, self.vocabulary)
+        self.forecaster = forest.fit(
+            self.train, self.vocabulary, partitions=self._partitions(spark)
+        )
+
+    def _partitions(self, spark: SparkSession) -> int:
+        limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(1, min(limit, -(-self.train_rows // 1000)))
 
     def scored(self) -> DataFrame:
         return self.forecaster.predict(self.test)
