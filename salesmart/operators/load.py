@@ -369,3 +369,26 @@ def load_facts_incremental(
     if load_id is not None:
         warehouse.record_commit(load_id, table, mark)
     return LoadResult(table, rows, offered, loaded, offered - loaded)
+
+
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("rows_offered", T.LongType()),
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("rows_skipped", T.LongType()),
+        T.StructField("dispositions", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("problems", T.MapType(T.StringType(), T.LongType())),
+    ]
+)
+
+
+def load_audit(spark, results: list[LoadResult]) -> DataFrame:
+    """One row per load: rows offered, loaded and skipped, the count per
+    disposition and, for a failed strict load, the count per problem."""
+    rows = [
+        (r.table, r.status, r.offered, r.loaded, r.skipped, dict(r.dispositions), dict(r.problems))
+        for r in results
+    ]
+    return spark.createDataFrame(rows, AUDIT_SCHEMA)

@@ -191,3 +191,33 @@ def test_money_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([offered_fact(1, revenue=0.125), offered_fact(2, revenue=-0.125)], FACT_EXTRACT)
     got = {r.sale_id: r.revenue for r in load.to_warehouse_types(df, "fact_sales").collect()}
     assert got == {1: Decimal("0.13"), 2: Decimal("-0.13")}
+
+
+def test_load_audit_reports_offered_loaded_and_skipped(spark, warehouse):
+    dims = small_star(spark, warehouse)
+    good = load.load_facts_incremental(
+        warehouse, spark.createDataFrame([offered_fact(4), offered_fact(6)], FACT_EXTRACT), dims
+    )
+    bad = load.load_facts_incremental(
+        warehouse, spark.createDataFrame([offered_fact(7, rep=99)], FACT_EXTRACT), dims
+    )
+    rows = {r.status: r for r in load.load_audit(spark, [good, bad]).collect()}
+    assert (rows["loaded"].rows_offered, rows["loaded"].rows_loaded, rows["loaded"].rows_skipped) == (2, 1, 1)
+    assert rows["failed"].problems == {"orphan": 1} and rows["failed"].rows_loaded == 0
+
+
+def test_star_tables_declared_idempotently(spark, tmp_path):
+    from salesmart.sources import catalog
+
+    location = str(tmp_path / "catalog")
+    catalog.create_star(spark, "salesmart_test", location)
+    catalog.create_star(spark, "salesmart_test", location)
+    names = {r.tableName for r in spark.sql("SHOW TABLES IN salesmart_test").collect()}
+    assert names == set(WAREHOUSE)
+    for name, schema in WAREHOUSE.items():
+        assert spark.table(f"salesmart_test.{name}").schema.simpleString() == schema.simpleString()
+    spark.sql(
+        "INSERT INTO salesmart_test.dim_territory VALUES (1, 'T1', 'North', 'NY', 1000, 'High')"
+    )
+    catalog.create_star(spark, "salesmart_test", location)
+    assert spark.table("salesmart_test.dim_territory").count() == 1
