@@ -103,13 +103,13 @@ def test_streamed_fact_ingest_matches_batch_load_and_restarts(spark, odd, tmp_pa
     src = str(tmp_path / "src")
     paths = split_into_parts(odd, "fact_sales_batch", src, 4)
     # a batch load of the whole extract, for comparison
-    reference = fresh(spark, odd, str(tmp_path / "batch"))
-    mark = quality.high_water_mark(reference.read("fact_sales")).first()["mark"]
-    dims = {n: reference.read(n) for n in set(FOREIGN_KEYS.values())}
+    batch_loaded = fresh(spark, odd, str(tmp_path / "batch"))
+    mark = quality.high_water_mark(batch_loaded.read("fact_sales")).first()["mark"]
+    dims = {n: batch_loaded.read(n) for n in set(FOREIGN_KEYS.values())}
     whole = read_table(spark, odd, "fact_sales_batch")
-    batch_result = load.load_fact_batch(reference, whole, dims, "b").rows
+    batch_result = load.load_fact_batch(batch_loaded, whole, dims, "b").rows
     conflicting = {r.sale_id for r in batch_result.filter(F.col("reason") == "conflicting_id").collect()}
-    expected = {tuple(r) for r in reference.read("fact_sales").filter(~F.col("sale_id").isin(*conflicting or {-1})).collect()}
+    expected = {tuple(r) for r in batch_loaded.read("fact_sales").filter(~F.col("sale_id").isin(*conflicting or {-1})).collect()}
 
     warehouse = fresh(spark, odd, str(tmp_path / "stream"))
     dims = {n: warehouse.read(n) for n in set(FOREIGN_KEYS.values())}
@@ -126,7 +126,7 @@ def test_streamed_fact_ingest_matches_batch_load_and_restarts(spark, odd, tmp_pa
     got = ingest.ingested_facts(warehouse, "s")
     ids = [r.sale_id for r in got.collect()]
     assert len(ids) == len(set(ids))
-    batch_ids = {r.sale_id for r in reference.read("fact_sales").filter(F.col("sale_id") > mark).collect()}
+    batch_ids = {r.sale_id for r in batch_loaded.read("fact_sales").filter(F.col("sale_id") > mark).collect()}
     # the stream keeps one version of a conflicting id where the batch load keeps none
     assert set(ids) - conflicting == batch_ids
     got_rows = {tuple(r) for r in got.collect() if r.sale_id not in conflicting}
@@ -136,8 +136,8 @@ def test_streamed_fact_ingest_matches_batch_load_and_restarts(spark, odd, tmp_pa
 def test_streamed_doctor_ingest_matches_batch_load(spark, odd, tmp_path):
     src = str(tmp_path / "src")
     split_into_parts(odd, "dim_doctor_batch", src, 3)
-    reference = fresh(spark, odd, str(tmp_path / "batch"))
-    loaded = load.load_doctor_batch(reference, read_table(spark, odd, "dim_doctor_batch"), "b").rows
+    batch_loaded = fresh(spark, odd, str(tmp_path / "batch"))
+    loaded = load.load_doctor_batch(batch_loaded, read_table(spark, odd, "dim_doctor_batch"), "b").rows
     expected = sorted_rows(loaded.filter(F.col("disposition") == "loaded").select(*DIM_DOCTOR.names))
     warehouse = fresh(spark, odd, str(tmp_path / "stream"))
     stream = streams.extract_stream(spark, src, "dim_doctor_batch", DIM_DOCTOR, 1)
