@@ -218,12 +218,32 @@ def _fact_mark(warehouse: Warehouse, load_id: str | None, table: str = "fact_sal
         recorded = warehouse.recorded_mark(load_id)
         if recorded is not None:
             return recorded
-    mark = high_water_mark(warehouse.read(table)).first()["mark"]
+    mark = current_mark(warehouse, table)
     if load_id is not None:
         warehouse.record_intent(load_id, table, mark)
     return mark
 
 
+def current_mark(warehouse: Warehouse, table: str = "fact_sales") -> int:
+    """The largest stored sale id, or 0.
+
+    Ids only grow, so the scan is limited to ids above the mark recorded by
+    the last committed load: the filter reaches the Parquet reader, which
+    skips every row group whose statistics lie at or below it.
+    """
+    known = warehouse.committed_mark(table)
+    facts = warehouse.read(table)
+    if known is None:
+        return high_water_mark(facts).first()["mark"]
+    newer = high_water_mark(facts.filter(F.col("sale_id") > F.lit(known))).first()["mark"]
+    return max(known, newer)
+
+
+def _mark_after(mark: int, appended: DataFrame) -> int:
+    top = appended.agg(F.max("sale_id")).first()[0]
+    return mark if top is None else max(mark, top)
+
+
 def _has_key(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Add ``_orphan``: true where a non-NULL foreign key has no dimension row."""
     flags = []
@@ -313,9 +333,9 @@ def load_fact_batch(
     loaded = to_warehouse_types(result.filter(F.col("disposition") == "loaded"), table)
     written = warehouse.read(table).select("sale_id").filter(F.col("sale_id") > F.lit(mark))
     missing = materialize(loaded.join(written, "sale_id", "left_anti").select(*FACT_SALES.names))
-    if missing.count():
-        warehouse.append(table, missing)
-    warehouse.record_commit(load_id, table, mark)
+    warehouse.append(table, missing)
+    top = loaded.agg(F.max("sale_id")).first()[0]
+    warehouse.record_commit(load_id, table, mark if top is None else max(mark, top))
     counts = {r[0]: r[1] for r in result.groupBy("disposition").count().collect()}
     return LoadResult(
         table,
@@ -367,7 +387,7 @@ def load_facts_incremental(
     if loaded:
         warehouse.append(table, rows)
     if load_id is not None:
-        warehouse.record_commit(load_id, table, mark)
+        warehouse.record_commit(load_id, table, _mark_after(mark, rows))
     return LoadResult(table, rows, offered, loaded, offered - loaded)
 
 

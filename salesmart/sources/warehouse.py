@@ -79,9 +79,25 @@ class Warehouse:
         return None if row is None else row.mark
 
     def record_commit(self, load_id: str, table: str, mark: int) -> None:
+        """Record a finished load with the table's id mark after it."""
         row = self.spark.createDataFrame([(load_id, table, mark)], LOG_SCHEMA)
         row.coalesce(1).write.mode("overwrite").json(self._log_path(load_id, "committed"))
 
+    def committed_mark(self, table: str) -> int | None:
+        """The largest id mark recorded by a committed load of ``table``."""
+        path = f"{self.root.rstrip('/')}/_loads/*/committed"
+        try:
+            row = (
+                self.spark.read.schema(LOG_SCHEMA)
+                .json(path)
+                .filter(F.col("table_name") == table)
+                .agg(F.max("mark"))
+                .first()
+            )
+        except AnalysisException:
+            return None
+        return None if row is None else row[0]
+
     def is_committed(self, load_id: str) -> bool:
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(

@@ -221,3 +221,18 @@ def test_star_tables_declared_idempotently(spark, tmp_path):
     )
     catalog.create_star(spark, "salesmart_test", location)
     assert spark.table("salesmart_test.dim_territory").count() == 1
+
+
+def test_mark_after_committed_load_matches_full_scan(spark, warehouse):
+    dims = small_star(spark, warehouse)
+    batch = spark.createDataFrame([offered_fact(6), offered_fact(9)], FACT_EXTRACT)
+    load.load_fact_batch(warehouse, batch, dims, "first")
+    assert warehouse.committed_mark("fact_sales") == 9
+    assert load.current_mark(warehouse) == 9
+    # rows appended without a load are still found above the recorded mark
+    extra = spark.createDataFrame([fact(12)], FACT_SALES)
+    warehouse.append("fact_sales", extra)
+    assert load.current_mark(warehouse) == 12
+    scan = warehouse.read("fact_sales").filter(F.col("sale_id") > F.lit(9))
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(sale_id,9)" in plan
