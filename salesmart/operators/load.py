@@ -167,20 +167,23 @@ def doctor_dispositions(stored: DataFrame, offered: DataFrame, key: str = "docto
         "reason",
         F.when(F.col(key).isNull(), F.lit("null_key")).when(too_long(offered), F.lit("too_long")),
     )
-    known = stored.select(key).distinct().withColumn("_stored", F.lit(True))
-    marked = flagged.join(known, key, "left")
-    firsts = (
-        marked.filter(F.col("reason").isNull() & F.col("_stored").isNull())
-        .groupBy(key)
-        .agg(F.min(ORDER).alias("_first"))
+    # quarantined rows (NULL keys among them) never enter the joins
+    quarantined = flagged.filter(F.col("reason").isNotNull()).select(
+        *offered.columns, "reason", F.lit("quarantined").alias("disposition")
     )
-    return marked.join(firsts, key, "left").withColumn(
-        "disposition",
-        F.when(F.col("reason").isNotNull(), F.lit("quarantined"))
-        .when(F.col("_stored"), F.lit("skipped"))
+    valid = flagged.filter(F.col("reason").isNull())
+    known = stored.select(key).distinct().withColumn("_stored", F.lit(True))
+    marked = valid.join(known, key, "left")
+    firsts = marked.filter(F.col("_stored").isNull()).groupBy(key).agg(F.min(ORDER).alias("_first"))
+    judged = marked.join(firsts, key, "left").select(
+        *offered.columns,
+        "reason",
+        F.when(F.col("_stored"), F.lit("skipped"))
         .when(F.col(ORDER) == F.col("_first"), F.lit("loaded"))
-        .otherwise(F.lit("duplicate")),
+        .otherwise(F.lit("duplicate"))
+        .alias("disposition"),
     )
+    return judged.unionByName(quarantined)
 
 
 def load_doctor_batch(
@@ -211,7 +214,7 @@ def load_doctor_batch(
 # facts ------------------------------------------------------------------
 
 
-def _fact_mark(warehouse: Warehouse, load_id: str | None, table: str = "fact_sales") -> int:
+def fact_mark(warehouse: Warehouse, load_id: str | None, table: str = "fact_sales") -> int:
     """The load's recorded mark when it was started before, else the current
     largest sale id, recorded before anything is written."""
     if load_id is not None:
@@ -244,7 +247,7 @@ def _mark_after(mark: int, appended: DataFrame) -> int:
     return mark if top is None else max(mark, top)
 
 
-def _has_key(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def flag_orphans(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Add ``_orphan``: true where a non-NULL foreign key has no dimension row."""
     flags = []
     for column, dim_name in FOREIGN_KEYS.items():
@@ -270,15 +273,22 @@ def fact_dispositions(batch: DataFrame, dims: dict[str, DataFrame], mark: int) -
     overflow (a value does not fit its warehouse type), orphan (a foreign key
     without its dimension row); these are quarantined. Rows passing all
     checks are loaded, one per set of exact repeats; the other copies are
-    duplicates.
+    duplicates. Skipped rows never enter the joins, so NULL or old ids are
+    not shuffled.
     """
     batch = _ensure_order(batch)
     columns = [c for c in batch.columns if c != ORDER]
     above = F.col("sale_id").isNotNull() & (F.col("sale_id") > F.lit(mark))
+    skipped = batch.filter(~above | F.col("sale_id").isNull()).select(
+        *columns,
+        F.lit("skipped").alias("disposition"),
+        F.lit(None).cast("string").alias("reason"),
+        ORDER,
+    )
+    new = batch.filter(above)
     values = F.struct(*[F.col(c) for c in columns])
     per_id = (
-        batch.filter(above)
-        .groupBy("sale_id")
+        new.groupBy("sale_id")
         .agg(
             F.min(values).alias("_lo"),
             F.max(values).alias("_hi"),
@@ -290,24 +300,23 @@ def fact_dispositions(batch: DataFrame, dims: dict[str, DataFrame], mark: int) -
             "_first",
         )
     )
-    checked = _has_key(batch.join(per_id, "sale_id", "left"), dims)
+    checked = flag_orphans(new.join(per_id, "sale_id"), dims)
     reason = (
-        F.when(~above, F.lit(None))
-        .when(F.col("_conflict"), F.lit("conflicting_id"))
+        F.when(F.col("_conflict"), F.lit("conflicting_id"))
         .when(overflowing(batch), F.lit("overflow"))
         .when(F.col("_orphan"), F.lit("orphan"))
     )
     disposition = (
-        F.when(~above, F.lit("skipped"))
-        .when(F.col("reason").isNotNull(), F.lit("quarantined"))
+        F.when(F.col("reason").isNotNull(), F.lit("quarantined"))
         .when(F.col(ORDER) == F.col("_first"), F.lit("loaded"))
         .otherwise(F.lit("duplicate"))
     )
-    return (
+    judged = (
         checked.withColumn("reason", reason.cast("string"))
         .withColumn("disposition", disposition)
         .select(*columns, "disposition", "reason", ORDER)
     )
+    return judged.unionByName(skipped)
 
 
 def load_fact_batch(
@@ -325,7 +334,7 @@ def load_fact_batch(
     this load) and appends only the missing ones; the quarantine partition
     of the load is rewritten whole. The commit record is written last.
     """
-    mark = _fact_mark(warehouse, load_id, table)
+    mark = fact_mark(warehouse, load_id, table)
     result = materialize(fact_dispositions(batch, dims, mark))
     columns = [c for c in result.columns if c not in ("disposition", "reason", ORDER)]
     quarantined = result.filter(F.col("disposition") == "quarantined").select(*columns, "reason")
@@ -361,7 +370,7 @@ def load_facts_incremental(
     candidate id repeats, a foreign key is orphaned or a value does
     not fit its warehouse type.
     """
-    mark = _fact_mark(warehouse, load_id, table)
+    mark = fact_mark(warehouse, load_id, table)
     above = F.col("sale_id").isNotNull() & (F.col("sale_id") > F.lit(mark))
     candidates = batch.filter(above)
     repeated = (
@@ -370,7 +379,7 @@ def load_facts_incremental(
         .filter(F.col("n") > 1)
         .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
     )
-    checked = _has_key(candidates, dims)
+    checked = flag_orphans(candidates, dims)
     counts = checked.agg(
         F.count(F.lit(1)).alias("candidates"),
         F.sum(F.col("_orphan").cast("int")).alias("orphan"),

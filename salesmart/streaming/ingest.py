@@ -52,16 +52,18 @@ def fact_batch_rows(
     """
     columns = [c for c in rows.columns if c != load.ORDER]
     above = F.col("sale_id").isNotNull() & (F.col("sale_id") > F.lit(mark))
-    checked = load._has_key(rows, dims).withColumn("_above", above)
-    checked = checked.withColumn(
-        "_bad",
-        F.when(~F.col("_above"), F.lit(None))
-        .when(load.overflowing(rows), F.lit("overflow"))
-        .when(F.col("_orphan"), F.lit("orphan")),
+    skipped = rows.filter(~above).select(
+        *columns,
+        F.lit("skipped").alias("disposition"),
+        F.lit(None).cast("string").alias("reason"),
+        load.ORDER,
     )
+    checked = load.flag_orphans(rows.filter(above), dims)
     checked = checked.withColumn(
-        "_value", F.when(F.col("_above") & F.col("_bad").isNull(), _warehouse_value())
+        "_bad",
+        F.when(load.overflowing(rows), F.lit("overflow")).when(F.col("_orphan"), F.lit("orphan")),
     )
+    checked = checked.withColumn("_value", F.when(F.col("_bad").isNull(), _warehouse_value()))
     picked = (
         checked.filter(F.col("_value").isNotNull())
         .groupBy("sale_id")
@@ -73,20 +75,20 @@ def fact_batch_rows(
     joined = checked.join(picked.join(stored_values, "sale_id", "left"), "sale_id", "left")
     kept = F.coalesce(F.col("_stored"), F.col("_pick.v"))
     differs = F.col("_value") != kept
-    return joined.select(
+    judged = joined.select(
         *columns,
-        F.when(~F.col("_above"), F.lit("skipped"))
-        .when(F.col("_bad").isNotNull() | differs, F.lit("quarantined"))
+        F.when(F.col("_bad").isNotNull() | differs, F.lit("quarantined"))
         .when(F.col("_stored").isNotNull(), F.lit("duplicate"))
         .when(F.col(load.ORDER) == F.col("_pick.o"), F.lit("loaded"))
         .otherwise(F.lit("duplicate"))
         .alias("disposition"),
         F.when(F.col("_bad").isNotNull(), F.col("_bad"))
-        .when(F.col("_above") & differs, F.lit("conflicting_id"))
+        .when(differs, F.lit("conflicting_id"))
         .cast("string")
         .alias("reason"),
         load.ORDER,
     )
+    return judged.unionByName(skipped)
 
 
 def ingest_facts(
@@ -103,7 +105,7 @@ def ingest_facts(
     The id mark is fixed when the stream first starts and recorded under
     ``load_id``, so a restart keeps it even though the table has grown.
     """
-    mark = load._fact_mark(warehouse, load_id)
+    mark = load.fact_mark(warehouse, load_id)
     stream = stream if load.ORDER in stream.columns else load.with_stored_order(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
