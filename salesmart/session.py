@@ -17,6 +17,14 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # shuffle partitions are merged or split at run time toward this size
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # scan splits: fewer, larger tasks on very large tables
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # the measured size bound under which a join side is broadcast; every
+    # larger side is shuffled (and split when skewed)
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -48,6 +56,12 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> int:
+    """A shuffle partition count that keeps each partition near
+    ``partition_bytes`` for an input of ``input_bytes``."""
+    return max(1, -(-input_bytes // partition_bytes))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, taken from ``spark.checkpoint.dir``.
 
