@@ -29,22 +29,33 @@ EXPECTED_IMPACT = {
 }
 
 
-def _revenue_by_territory_attrs(fact: DataFrame, territory: DataFrame, attrs: list[str]) -> DataFrame:
-    per_key = (
+def territory_totals(fact: DataFrame) -> DataFrame:
+    """Revenue and marketing per territory key: the one fact aggregate the
+    territory and region rules share."""
+    return (
         fact.filter(F.col("territory_key").isNotNull())
         .groupBy("territory_key")
         .agg(F.sum("revenue").alias("key_revenue"), F.sum("marketing_spend").alias("key_marketing"))
     )
-    return per_key.join(territory.select("territory_key", *attrs), "territory_key")
+
+
+def _with_attrs(totals: DataFrame, territory: DataFrame, attrs: list[str]) -> DataFrame:
+    return totals.join(territory.select("territory_key", *attrs), "territory_key")
 
 
 def underperforming_territories(
-    fact: DataFrame, territory: DataFrame, tier: str = "High", factor: float = 0.7
+    fact: DataFrame,
+    territory: DataFrame,
+    tier: str = "High",
+    factor: float = 0.7,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Territories of potential ``tier`` whose revenue is strictly below
-    ``factor`` times the mean revenue of all territories of that tier."""
+    ``factor`` times the mean revenue of all territories of that tier.
+    ``totals`` may pass a precomputed :func:`territory_totals`."""
+    totals = territory_totals(fact) if totals is None else totals
     groups = (
-        _revenue_by_territory_attrs(fact, territory, ["territory_name", "region", "market_potential"])
+        _with_attrs(totals, territory, ["territory_name", "region", "market_potential"])
         .groupBy("territory_name", "region", "market_potential")
         .agg(F.sum("key_revenue").cast(MONEY).alias("total_revenue"))
     )
@@ -60,11 +71,15 @@ def underperforming_territories(
     ).select("territory_name", "region", "total_revenue", "avg_revenue_by_potential")
 
 
-def region_marketing_roi(fact: DataFrame, territory: DataFrame) -> DataFrame:
+def region_marketing_roi(
+    fact: DataFrame, territory: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Revenue, marketing and ROI per territory region, best ROI first
-    (NULL ROI counts as best), ties by region."""
+    (NULL ROI counts as best), ties by region. ``totals`` may pass a
+    precomputed :func:`territory_totals`."""
+    totals = territory_totals(fact) if totals is None else totals
     grouped = (
-        _revenue_by_territory_attrs(fact, territory, ["region"])
+        _with_attrs(totals, territory, ["region"])
         .groupBy("region")
         .agg(
             F.sum("key_revenue").cast(MONEY).alias("total_revenue"),
