@@ -99,51 +99,69 @@ def with_position(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     return placed.withColumn(name, F.col("_before") + 1).drop("_before")
 
 
+def _sort(value: str, descending: bool, nulls_first: bool) -> Column:
+    v = F.col(value)
+    if descending:
+        return v.desc_nulls_first() if nulls_first else v.desc_nulls_last()
+    return v.asc_nulls_first() if nulls_first else v.asc_nulls_last()
+
+
+def rank_table(
+    df: DataFrame, value: str, descending: bool = True, nulls_first: bool = True
+) -> DataFrame:
+    """The distinct values of ``value`` with ``_ties`` (rows holding the
+    value) and ``_before`` (rows strictly before it in the order)."""
+    ties = df.groupBy(value).agg(F.count(F.lit(1)).alias("_ties"))
+    return running_total(ties, [_sort(value, descending, nulls_first)], F.col("_ties"), "_before")
+
+
 def with_rank(
     df: DataFrame,
     value: str,
     name: str,
     descending: bool = True,
     nulls_first: bool = True,
+    table: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: SQL ``RANK()`` of ``value`` over all rows of ``df``.
 
-    Equal values share a rank and leave gaps after them.
+    Equal values share a rank and leave gaps after them. ``table`` may pass
+    a :func:`rank_table` of ``df`` built with the same order.
     """
-    v = F.col(value)
-    if descending:
-        sort = v.desc_nulls_first() if nulls_first else v.desc_nulls_last()
-    else:
-        sort = v.asc_nulls_first() if nulls_first else v.asc_nulls_last()
-    ties = df.groupBy(value).agg(F.count(F.lit(1)).alias("_ties"))
-    ranks = running_total(ties, [sort], F.col("_ties"), "_before").select(
-        F.col(value).alias("_rank_value"), (F.col("_before") + 1).alias(name)
-    )
-    return df.join(ranks, F.col(value).eqNullSafe(F.col("_rank_value"))).drop(
-        "_rank_value"
-    )
+    table = rank_table(df, value, descending, nulls_first) if table is None else table
+    ranks = table.select(F.col(value).alias("_rank_value"), (F.col("_before") + 1).alias(name))
+    return df.join(ranks, F.col(value).eqNullSafe(F.col("_rank_value"))).drop("_rank_value")
 
 
-def exact_percentiles(df: DataFrame, value: str, fractions: dict[str, float]) -> DataFrame:
-    """One row with a column per entry of ``fractions``: the linearly
-    interpolated percentile (``PERCENTILE_CONT``) of the non-NULL values of
-    ``value`` as double, or NULL when there are none."""
-    v = F.col(value).cast("double")
-    counts = (
-        df.select(v.alias("_v"))
-        .filter(F.col("_v").isNotNull())
-        .groupBy("_v")
-        .agg(F.count(F.lit(1)).alias("_ties"))
+def percentiles_from_rank_table(
+    table: DataFrame,
+    value: str,
+    fractions: dict[str, float],
+    descending: bool = True,
+    nulls_first: bool = True,
+) -> DataFrame:
+    """One row of interpolated percentiles (``PERCENTILE_CONT``) of the
+    non-NULL values, read off a :func:`rank_table` of the given order."""
+    counts = table.agg(
+        F.coalesce(F.sum(F.when(F.col(value).isNull(), F.col("_ties"))), F.lit(0)).alias("_nulls"),
+        F.sum(F.when(F.col(value).isNotNull(), F.col("_ties"))).alias("_n"),
+    )
+    nulls_before = F.col("_nulls") if nulls_first else F.lit(0)
+    # 0-based position of the value's first row in ascending non-NULL order
+    if descending:
+        start = F.col("_n") - (F.col("_before") - nulls_before) - F.col("_ties")
+    else:
+        start = F.col("_before") - nulls_before
+    located = (
+        table.filter(F.col(value).isNotNull())
+        .crossJoin(F.broadcast(counts))
+        .select(F.col(value).cast("double").alias("_v"), start.alias("_start"), "_ties", "_n")
     )
-    placed = running_total(counts, [F.col("_v").asc()], F.col("_ties"), "_before")
-    total = placed.agg(F.sum("_ties").alias("_n"))
-    located = placed.crossJoin(F.broadcast(total))
     aggs = []
     for name, q in fractions.items():
         h = (F.col("_n") - 1).cast("double") * F.lit(float(q))
         for end, pos in (("lo", F.floor(h)), ("hi", F.ceil(h))):
-            # the value whose rows hold 0-based sorted position ``pos``
-            hit = (F.col("_before") <= pos) & (pos < F.col("_before") + F.col("_ties"))
+            hit = (F.col("_start") <= pos) & (pos < F.col("_start") + F.col("_ties"))
             aggs.append(F.max(F.when(hit, F.col("_v"))).alias(f"_{name}_{end}"))
         aggs.append(F.max(h - F.floor(h)).alias(f"_{name}_d"))
     row = located.agg(*aggs)
@@ -156,3 +174,12 @@ def exact_percentiles(df: DataFrame, value: str, fractions: dict[str, float]) ->
             for name in fractions
         ]
     )
+
+
+def exact_percentiles(df: DataFrame, value: str, fractions: dict[str, float]) -> DataFrame:
+    """One row with a column per entry of ``fractions``: the linearly
+    interpolated percentile (``PERCENTILE_CONT``) of the non-NULL values of
+    ``value`` as double, or NULL when there are none."""
+    values = df.select(F.col(value).cast("double").alias("_pv")).filter(F.col("_pv").isNotNull())
+    table = rank_table(values, "_pv", descending=False, nulls_first=False)
+    return percentiles_from_rank_table(table, "_pv", fractions, descending=False, nulls_first=False)

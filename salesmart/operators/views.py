@@ -17,7 +17,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import growth_percent, mean, per_thousand, ratio
-from salesmart.functions.ordering import exact_percentiles, reuse, with_rank
+from salesmart.functions.ordering import (
+    percentiles_from_rank_table,
+    rank_table,
+    reuse,
+    with_rank,
+)
 
 TOP_BAND = "Top Performer"
 MIDDLE_BAND = "Average Performer"
@@ -67,9 +72,14 @@ def rep_performance(
     )
     # the aggregate feeds two ranks, the percentiles and the output
     base = reuse(joined)
-    cut = exact_percentiles(base, "total_revenue", {"p_top": top_fraction, "p_low": low_fraction})
+    # one ordering of the distinct revenues gives both the revenue rank and
+    # the percentiles
+    by_revenue = reuse(rank_table(base, "total_revenue"))
+    cut = percentiles_from_rank_table(
+        by_revenue, "total_revenue", {"p_top": top_fraction, "p_low": low_fraction}
+    )
     revenue = F.col("total_revenue").cast("double")
-    ranked = with_rank(base, "total_revenue", "revenue_rank")
+    ranked = with_rank(base, "total_revenue", "revenue_rank", table=by_revenue)
     ranked = with_rank(ranked, "marketing_roi", "roi_rank")
     return ranked.crossJoin(F.broadcast(cut)).select(
         "rep_key",

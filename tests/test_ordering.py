@@ -62,3 +62,16 @@ def test_empty_input_gives_null_percentiles(spark):
     df = spark.createDataFrame([], "v double")
     row = exact_percentiles(df, "v", {"p": 0.5}).first()
     assert row.p is None
+
+
+@pytest.mark.parametrize("descending,nulls_first", [(True, True), (True, False), (False, True), (False, False)])
+def test_percentiles_from_any_rank_order(spark, descending, nulls_first):
+    from salesmart.functions.ordering import percentiles_from_rank_table, rank_table
+
+    rng = random.Random(7)
+    values = [None if rng.random() < 0.2 else float(rng.randint(0, 9)) for _ in range(60)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    table = rank_table(df, "v", descending, nulls_first)
+    row = percentiles_from_rank_table(table, "v", {"a": 0.25, "b": 0.75}, descending, nulls_first).first()
+    assert math.isclose(row.a, brute_percentile(values, 0.25))
+    assert math.isclose(row.b, brute_percentile(values, 0.75))
