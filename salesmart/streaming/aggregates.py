@@ -22,8 +22,16 @@ MONEY = "decimal(22,2)"
 MARKETING = "decimal(20,2)"
 
 
+COMPACT_EVERY = 50
+
+
 def rep_totals(
-    spark: SparkSession, facts: DataFrame, rep: DataFrame, out: str, checkpoint: str
+    spark: SparkSession,
+    facts: DataFrame,
+    rep: DataFrame,
+    out: str,
+    checkpoint: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Per-rep transactions, revenue, units, marketing and ROI."""
     stream = facts.join(rep.select("rep_key"), "rep_key").groupBy("rep_key").agg(
@@ -33,7 +41,7 @@ def rep_totals(
         F.sum("marketing_spend").alias("total_marketing_spend"),
     )
     values = ["total_transactions", "total_revenue", "total_units_sold", "total_marketing_spend"]
-    run_updates(stream, out, checkpoint)
+    run_updates(stream, out, checkpoint, keys=["rep_key"], compact_every=compact_every)
     state = current(spark, out, ["rep_key"], values)
     return state.select(
         "rep_key",
@@ -52,6 +60,7 @@ def quarterly_region_revenue(
     territory: DataFrame,
     out: str,
     checkpoint: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Revenue, units, exact active reps and marketing per (year, quarter,
     region); the state is kept per rep within each quarter and region."""
@@ -66,7 +75,7 @@ def quarterly_region_revenue(
             F.sum("marketing_spend").alias("marketing"),
         )
     )
-    run_updates(stream, out, checkpoint)
+    run_updates(stream, out, checkpoint, keys=keys, compact_every=compact_every)
     per_rep = current(spark, out, keys, ["revenue", "units", "marketing"])
     return per_rep.groupBy("year", "quarter", "region").agg(
         F.sum("revenue").cast(MONEY).alias("quarterly_revenue"),
@@ -77,7 +86,12 @@ def quarterly_region_revenue(
 
 
 def doctor_last_activity(
-    spark: SparkSession, facts: DataFrame, date: DataFrame, out: str, checkpoint: str
+    spark: SparkSession,
+    facts: DataFrame,
+    date: DataFrame,
+    out: str,
+    checkpoint: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Prescription count and latest prescription date per doctor key."""
     stream = (
@@ -89,7 +103,7 @@ def doctor_last_activity(
             F.max("date").alias("last_prescription_date"),
         )
     )
-    run_updates(stream, out, checkpoint)
+    run_updates(stream, out, checkpoint, keys=["doctor_key"], compact_every=compact_every)
     return current(spark, out, ["doctor_key"], ["prescription_count", "last_prescription_date"])
 
 
@@ -99,6 +113,7 @@ def batch_quality(
     dims: dict[str, DataFrame],
     out: str,
     checkpoint: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Key, reference and type violations of a streamed fact extract.
 
@@ -128,7 +143,7 @@ def batch_quality(
     ]
     stream = flagged.groupBy("sale_id").agg(F.count(F.lit(1)).alias("rows"), *sums)
     values = ["rows"] + [f"{check}__{column}" for check, column, _ in checks]
-    run_updates(stream, out, checkpoint)
+    run_updates(stream, out, checkpoint, keys=["sale_id"], compact_every=compact_every)
     per_id = current(spark, out, ["sale_id"], values)
     is_null = F.col("sale_id").isNull()
     totals = per_id.agg(

@@ -10,6 +10,7 @@ aggregation over the changelog.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,16 +43,29 @@ def folder_stream(
     return reader.parquet(folder)
 
 
-def run_updates(aggregated: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def run_updates(
+    aggregated: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    keys: list[str] | None = None,
+    compact_every: int | None = None,
+):
     """Run an update-mode streaming aggregation into the changelog at ``out``.
 
     With ``available_now`` the query processes everything available, in as
     many micro-batches as the source allows, and returns when done;
-    otherwise the running query is returned.
+    otherwise the running query is returned. With ``keys`` and
+    ``compact_every``, every that many micro-batches the current state is
+    written as a snapshot, so readers never scan more than that many
+    batches of changes.
     """
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
+        if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            values = [c for c in updates.columns if c not in keys]
+            compact(updates.sparkSession, out, keys, values, batch_id)
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -65,9 +79,43 @@ def run_updates(aggregated: DataFrame, out: str, checkpoint: str, available_now:
     return writer.start()
 
 
-def current(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest emitted row of every group in the changelog at ``out``."""
+def _snapshots(out: str) -> str:
+    return f"{out.rstrip('/')}_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, out: str) -> int | None:
+    """The last batch id folded into a snapshot of ``out``, if any."""
+    try:
+        row = spark.read.parquet(_snapshots(out)).agg(F.max("upto")).first()
+    except AnalysisException:
+        return None
+    return None if row is None else row[0]
+
+
+def compact(spark: SparkSession, out: str, keys: list[str], values: list[str], upto: int) -> None:
+    """Write the state as of batch ``upto`` as a snapshot beside ``out``.
+    Re-running it for the same batch replaces that snapshot."""
+    state = current(spark, out, keys, values, upto=upto)
+    state.write.mode("overwrite").parquet(f"{_snapshots(out)}/upto={upto}")
+
+
+def current(
+    spark: SparkSession, out: str, keys: list[str], values: list[str], upto: int | None = None
+) -> DataFrame:
+    """The latest emitted row of every group in the changelog at ``out``
+    (up to batch ``upto`` when given): the newest snapshot, if any, plus the
+    batches after it, which the ``batch`` partition filter selects."""
+    snap = latest_snapshot(spark, out)
+    if snap is not None and upto is not None and snap > upto:
+        snap = None
     changes = spark.read.parquet(out)
+    if upto is not None:
+        changes = changes.filter(F.col(BATCH) <= upto)
+    if snap is not None:
+        base = spark.read.parquet(f"{_snapshots(out)}/upto={snap}").withColumn(BATCH, F.lit(snap))
+        changes = changes.filter(F.col(BATCH) > snap).unionByName(
+            base.select(*changes.columns)
+        )
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH)).alias("_v")
     )

@@ -143,3 +143,19 @@ def test_streamed_doctor_ingest_matches_batch_load(spark, odd, tmp_path):
     stream = streams.extract_stream(spark, src, "dim_doctor_batch", DIM_DOCTOR, 1)
     ingest.ingest_doctors(spark, stream, warehouse, "s", str(tmp_path / "ckpt"))
     assert sorted_rows(ingest.ingested_rows(warehouse, "s")) == expected
+
+
+def test_compacted_changelog_gives_the_same_state(spark, odd, tmp_path):
+    from salesmart.schema import FACT_SALES
+    from salesmart.streaming import aggregates
+    from salesmart.streaming.changelog import latest_snapshot, table_stream
+
+    src = str(tmp_path / "src")
+    split_into_parts(odd, "fact_sales", src, 5)
+    star = Star.read(spark, odd)
+    facts = table_stream(spark, src, "fact_sales", FACT_SALES, 1)
+    out = str(tmp_path / "state")
+    got = aggregates.rep_totals(spark, facts, star.dim_sales_rep, out, str(tmp_path / "ck"), compact_every=2)
+    assert latest_snapshot(spark, out) == 4
+    batch = views.rep_performance(star.fact_sales, star.dim_sales_rep).select(*got.columns)
+    assert sorted_rows(got) == sorted_rows(batch)
