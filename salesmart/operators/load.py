@@ -214,17 +214,22 @@ def load_doctor_batch(
 # facts ------------------------------------------------------------------
 
 
-def fact_mark(warehouse: Warehouse, load_id: str | None, table: str = "fact_sales") -> int:
-    """The load's recorded mark when it was started before, else the current
-    largest sale id, recorded before anything is written."""
+def fact_mark(
+    warehouse: Warehouse, load_id: str | None, table: str = "fact_sales"
+) -> tuple[int, str | None]:
+    """(mark, run id) for a run of the load ``load_id``.
+
+    A run that started and never committed is resumed with its recorded
+    mark; otherwise a new run starts with the current largest sale id,
+    recorded before anything is written.
+    """
     if load_id is not None:
-        recorded = warehouse.recorded_mark(load_id)
-        if recorded is not None:
-            return recorded
+        unfinished = warehouse.unfinished_run(load_id)
+        if unfinished is not None:
+            return unfinished
     mark = current_mark(warehouse, table)
-    if load_id is not None:
-        warehouse.record_intent(load_id, table, mark)
-    return mark
+    run_id = warehouse.record_intent(load_id, table, mark) if load_id is not None else None
+    return mark, run_id
 
 
 def current_mark(warehouse: Warehouse, table: str = "fact_sales") -> int:
@@ -334,7 +339,7 @@ def load_fact_batch(
     this load) and appends only the missing ones; the quarantine partition
     of the load is rewritten whole. The commit record is written last.
     """
-    mark = fact_mark(warehouse, load_id, table)
+    mark, run_id = fact_mark(warehouse, load_id, table)
     result = materialize(fact_dispositions(batch, dims, mark))
     columns = [c for c in result.columns if c not in ("disposition", "reason", ORDER)]
     quarantined = result.filter(F.col("disposition") == "quarantined").select(*columns, "reason")
@@ -344,7 +349,7 @@ def load_fact_batch(
     missing = materialize(loaded.join(written, "sale_id", "left_anti").select(*FACT_SALES.names))
     warehouse.append(table, missing)
     top = loaded.agg(F.max("sale_id")).first()[0]
-    warehouse.record_commit(load_id, table, mark if top is None else max(mark, top))
+    warehouse.record_commit(load_id, table, mark if top is None else max(mark, top), run_id)
     counts = {r[0]: r[1] for r in result.groupBy("disposition").count().collect()}
     return LoadResult(
         table,
@@ -370,7 +375,7 @@ def load_facts_incremental(
     candidate id repeats, a foreign key is orphaned or a value does
     not fit its warehouse type.
     """
-    mark = fact_mark(warehouse, load_id, table)
+    mark, run_id = fact_mark(warehouse, load_id, table)
     above = F.col("sale_id").isNotNull() & (F.col("sale_id") > F.lit(mark))
     candidates = batch.filter(above)
     repeated = (
@@ -391,12 +396,17 @@ def load_facts_incremental(
     }
     if problems:
         return _rejected(warehouse, table, offered, problems)
-    rows = materialize(to_warehouse_types(candidates, table))
+    # a resumed run appends only the candidates its stopped attempt did not
+    written = warehouse.read(table).select("sale_id").filter(F.col("sale_id") > F.lit(mark))
+    rows = materialize(
+        to_warehouse_types(candidates, table).join(written, "sale_id", "left_anti").select(
+            *FACT_SALES.names
+        )
+    )
     loaded = counts["candidates"]
-    if loaded:
-        warehouse.append(table, rows)
+    warehouse.append(table, rows)
     if load_id is not None:
-        warehouse.record_commit(load_id, table, _mark_after(mark, rows))
+        warehouse.record_commit(load_id, table, _mark_after(mark, rows), run_id)
     return LoadResult(table, rows, offered, loaded, offered - loaded)
 
 

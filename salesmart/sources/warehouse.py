@@ -10,6 +10,7 @@ restartable without loading a row twice.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -24,6 +25,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("load_id", T.StringType()),
         T.StructField("table_name", T.StringType()),
         T.StructField("mark", T.LongType()),
+        T.StructField("run_id", T.StringType()),
     ]
 )
 
@@ -65,22 +67,38 @@ class Warehouse:
     def _log_path(self, load_id: str, entry: str) -> str:
         return f"{self.root.rstrip('/')}/_loads/{load_id}/{entry}"
 
-    def record_intent(self, load_id: str, table: str, mark: int) -> None:
-        """Record the id mark of a load before any of its rows are written."""
-        row = self.spark.createDataFrame([(load_id, table, mark)], LOG_SCHEMA)
+    def record_intent(self, load_id: str, table: str, mark: int) -> str:
+        """Record the id mark of a new run of a load before any of its rows
+        are written; returns the run's id."""
+        run_id = uuid.uuid4().hex
+        row = self.spark.createDataFrame([(load_id, table, mark, run_id)], LOG_SCHEMA)
         row.coalesce(1).write.mode("overwrite").json(self._log_path(load_id, "intent"))
+        return run_id
 
-    def recorded_mark(self, load_id: str) -> int | None:
-        path = self._log_path(load_id, "intent")
+    def _log_entry(self, load_id: str, entry: str):
         try:
-            row = self.spark.read.schema(LOG_SCHEMA).json(path).first()
+            return self.spark.read.schema(LOG_SCHEMA).json(self._log_path(load_id, entry)).first()
         except AnalysisException:
             return None
+
+    def recorded_mark(self, load_id: str) -> int | None:
+        row = self._log_entry(load_id, "intent")
         return None if row is None else row.mark
 
-    def record_commit(self, load_id: str, table: str, mark: int) -> None:
-        """Record a finished load with the table's id mark after it."""
-        row = self.spark.createDataFrame([(load_id, table, mark)], LOG_SCHEMA)
+    def unfinished_run(self, load_id: str):
+        """The (mark, run_id) of the load's latest run when it started but
+        never committed, else None."""
+        intent = self._log_entry(load_id, "intent")
+        if intent is None:
+            return None
+        commit = self._log_entry(load_id, "committed")
+        if commit is not None and commit.run_id == intent.run_id:
+            return None
+        return intent.mark, intent.run_id
+
+    def record_commit(self, load_id: str, table: str, mark: int, run_id: str | None = None) -> None:
+        """Record a finished run of a load with the table's id mark after it."""
+        row = self.spark.createDataFrame([(load_id, table, mark, run_id)], LOG_SCHEMA)
         row.coalesce(1).write.mode("overwrite").json(self._log_path(load_id, "committed"))
 
     def committed_mark(self, table: str) -> int | None:

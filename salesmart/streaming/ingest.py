@@ -105,7 +105,7 @@ def ingest_facts(
     The id mark is fixed when the stream first starts and recorded under
     ``load_id``, so a restart keeps it even though the table has grown.
     """
-    mark = load.fact_mark(warehouse, load_id)
+    mark, _ = load.fact_mark(warehouse, load_id)
     stream = stream if load.ORDER in stream.columns else load.with_stored_order(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -236,3 +236,59 @@ def test_mark_after_committed_load_matches_full_scan(spark, warehouse):
     scan = warehouse.read("fact_sales").filter(F.col("sale_id") > F.lit(9))
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(sale_id,9)" in plan
+
+
+def test_full_etl_loads_every_table_once(spark, tmp_path):
+    from salesmart.plans import etl
+
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    small_star(spark, warehouse)
+    extracts_dir = tmp_path / "extracts"
+    offered = {
+        "dim_date": spark.createDataFrame(
+            [(2, dt.date(2024, 1, 2), 2, 1, 1, 2024, 1, "January", False)], WAREHOUSE["dim_date"]
+        ),
+        "dim_sales_rep": spark.createDataFrame(
+            [(2, "Rep 2", "South", "Team B", dt.date(2021, 1, 1), 2, "Low")], WAREHOUSE["dim_sales_rep"]
+        ),
+        "dim_doctor": spark.createDataFrame([doctor(2), doctor(2, "Dr Later")], DIM_DOCTOR),
+        "dim_product": spark.createDataFrame(
+            [(2, "Drug B", "Diabetes", Decimal("5.00"), dt.date(2021, 1, 1), "Active")],
+            WAREHOUSE["dim_product"],
+        ),
+        "dim_territory": spark.createDataFrame(
+            [(2, "T2", "South", "TX", 2000, "Low")], WAREHOUSE["dim_territory"]
+        ),
+        "fact_sales": spark.createDataFrame(
+            [(6, 2, 2, 2, 2, 2, 3, 0.0, 1.0, 15.0), (7, 1, 1, 1, 1, 1, 1, 0.0, 1.0, 10.0)],
+            FACT_EXTRACT,
+        ),
+    }
+    paths = {}
+    for name, df in offered.items():
+        path = str(extracts_dir / f"{name}.parquet")
+        df.coalesce(1).write.parquet(path)
+        paths[name] = path
+    first = {r.table_name: r for r in etl.etl_full_run(spark, warehouse.root, paths).collect()}
+    assert all(r.status == "loaded" for r in first.values()), first
+    assert first["dim_doctor"].rows_read == 2 and first["dim_doctor"].rows_loaded == 1
+    assert first["fact_sales"].rows_loaded == 2
+    assert warehouse.read("fact_sales").count() == 5
+    second = etl.etl_full_run(spark, warehouse.root, paths).collect()
+    assert all(r.status == "loaded" and r.rows_loaded == 0 for r in second), second
+
+
+def test_stopped_strict_load_resumes_exactly_once(spark, warehouse):
+    dims = small_star(spark, warehouse)
+    batch = spark.createDataFrame([offered_fact(i) for i in range(6, 12)], FACT_EXTRACT)
+    # a stopped run recorded its mark and appended two of its six rows
+    warehouse.record_intent("strict", "fact_sales", 5)
+    warehouse.append(
+        "fact_sales", load.to_warehouse_types(batch.filter(F.col("sale_id").isin(9, 11)), "fact_sales")
+    )
+    resumed = load.load_facts_incremental(warehouse, batch, dims, load_id="strict")
+    assert resumed.status == "loaded"
+    ids = sorted(r.sale_id for r in warehouse.read("fact_sales").collect())
+    assert ids == [1, 2, 5, 6, 7, 8, 9, 10, 11]
+    again = load.load_facts_incremental(warehouse, batch, dims, load_id="strict")
+    assert again.loaded == 0 and warehouse.read("fact_sales").count() == 9
