@@ -124,7 +124,9 @@ def region_series(quarterly: DataFrame) -> DataFrame:
     """One time-ordered (period, revenue) series per non-NULL region.
 
     A series holds one entry per quarter with sales, so its length is bounded
-    by the calendar, not by the number of facts.
+    by the calendar, not by the number of facts. Entries sort by period, then
+    by revenue, so quarters with a missing year or quarter (NULL period) come
+    first in a fixed order.
     """
     point = F.struct(
         F.col("period").alias("period"), F.col("quarterly_revenue").alias("quarterly_revenue")

@@ -1,4 +1,5 @@
--- One (period, revenue) series per non-NULL region, sorted by period.
+-- One (period, revenue) series per non-NULL region, sorted by period; entries
+-- whose period is NULL (a missing year or quarter) are ordered by revenue.
 WITH q AS (
     SELECT CAST(d.year AS VARCHAR) || '-Q' || CAST(d.quarter AS VARCHAR) AS period, t.region,
            SUM(f.revenue) AS quarterly_revenue
@@ -7,5 +8,5 @@ WITH q AS (
     JOIN dim_territory t ON f.territory_key = t.territory_key
     GROUP BY d.year, d.quarter, t.region
 )
-SELECT region, list({'period': period, 'quarterly_revenue': quarterly_revenue} ORDER BY period NULLS FIRST) AS series
+SELECT region, list({'period': period, 'quarterly_revenue': quarterly_revenue} ORDER BY period NULLS FIRST, quarterly_revenue NULLS FIRST) AS series
 FROM q WHERE region IS NOT NULL GROUP BY region
