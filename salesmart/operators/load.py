@@ -348,9 +348,13 @@ def load_fact_batch(
     written = warehouse.read(table).select("sale_id").filter(F.col("sale_id") > F.lit(mark))
     missing = materialize(loaded.join(written, "sale_id", "left_anti").select(*FACT_SALES.names))
     warehouse.append(table, missing)
-    top = loaded.agg(F.max("sale_id")).first()[0]
+    # one pass over the stored dispositions gives the counts and the new mark
+    summary = result.groupBy("disposition").agg(
+        F.count(F.lit(1)).alias("n"), F.max("sale_id").alias("top")
+    ).collect()
+    counts = {r["disposition"]: r["n"] for r in summary}
+    top = next((r["top"] for r in summary if r["disposition"] == "loaded"), None)
     warehouse.record_commit(load_id, table, mark if top is None else max(mark, top), run_id)
-    counts = {r[0]: r[1] for r in result.groupBy("disposition").count().collect()}
     return LoadResult(
         table,
         result.orderBy(ORDER).drop(ORDER),
