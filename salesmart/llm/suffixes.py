@@ -36,9 +36,9 @@ from salesmart.functions.ordering import materialize
 from salesmart.llm.rolling import RollingHash, window_minima
 
 ANCHOR = 48
-#: Different pieces of one anchor that a task compares at once.
-TOGETHER = 400
-#: Bytes of pieces in one suffix array.
+#: Different pieces of one anchor that a task compares at once, about 2 MB.
+TOGETHER = 8000
+#: Bytes of pieces after which a suffix array takes no further anchor.
 BLOCK = 1 << 20
 
 
