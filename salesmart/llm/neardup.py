@@ -6,9 +6,11 @@ prefix is shortened until similar texts meet with the target recall. Each
 candidate is then verified on its full shingle sets.
 
 Large groups never become all their pairs. Exact copies count as one text. In
-a bucket every text is compared with the bucket's smallest text only; texts
-that fail meet again among themselves, under a prefix one hash longer each
-time, until none is left. Verified links join texts to classes. Link counts
+a bucket every text is compared with the bucket's smallest text only. Where
+one of them is unlike it, as with documents that quote the same passage, the
+bucket's texts meet again by their rarest shingles: of two similar texts, one
+in five of the shingles, rarest first, must include a common one. Verified
+links join texts to classes. Link counts
 use that Jaccard distance is a metric: texts within 0.1 of the same text are
 within 0.2 of each other, so only the others are compared with their class.
 """
@@ -20,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from salesmart.functions.ordering import materialize
@@ -113,27 +116,37 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("body", "hub", (common / every).alias("similarity"))
 
 
-def _links(texts: DataFrame, sets: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Verified links (``body``, ``hub``) that join all similar texts."""
-    depth, links = prefix_length(similarity, recall), []
-    members = texts.select("body", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    while True:
-        prefix = F.slice("signature", F.col("tree") * DEPTH + 1, min(depth, DEPTH))
-        placed = members.withColumn("bucket", F.xxhash64("tree", prefix))
-        hubs = placed.groupBy("bucket").agg(F.min("body").alias("hub"), F.count("*").alias("n"))
-        near = placed.join(hubs.filter("n > 1").drop("n"), "bucket").filter("body <> hub")
-        near = materialize(near.select("body", "hub", "tree", "signature"))
-        pairs = materialize(_verified(near.select("body", "hub").distinct(), sets))
-        links.append(pairs.filter(F.col("similarity") >= similarity).select("body", "hub"))
-        failed = pairs.filter(F.col("similarity") < similarity).select("body", "hub")
-        members = near.join(failed, ["body", "hub"]).select("body", "signature", "tree")
-        depth += 1
-        if failed.isEmpty():
-            break
-    out = links[0]
-    for more in links[1:]:
-        out = out.unionByName(more)
-    return materialize(out.distinct())
+def _to_hubs(placed: DataFrame) -> DataFrame:
+    """Each ``body`` beside the smallest body of its ``bucket``, as ``hub``."""
+    hubs = placed.groupBy("bucket").agg(F.min("body").alias("hub"), F.count("*").alias("n"))
+    return placed.join(hubs.filter("n > 1").drop("n"), "bucket").filter("body <> hub")
+
+
+def _links(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Verified links (``body``, ``hub``) that join all similar texts, from the
+    texts' places in the trees (``body``, ``bucket``)."""
+    near = materialize(_to_hubs(placed).select("body", "hub", "bucket"))
+    tried = materialize(_verified(near.select("body", "hub").distinct(), sets))
+
+    # Texts of a bucket in which one was unlike the hub may still be like each
+    # other. Those that are must share one of their rarest shingles.
+    unlike = tried.filter(F.col("similarity") < similarity).select("body", "hub")
+    mixed = near.join(unlike, ["body", "hub"], "left_semi").select("bucket").distinct()
+    again = placed.join(mixed, "bucket").select("body").distinct()
+    each = materialize(
+        sets.join(again, "body").select(
+            "body", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket")
+        )
+    )
+    known = each.groupBy("bucket").agg(F.count("*").alias("n"))
+    rarest = F.row_number().over(W.partitionBy("body").orderBy("n", "bucket"))
+    prefix = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1
+    rare = each.join(known, "bucket").withColumn("place", rarest)
+    rare = rare.filter((F.col("place") <= prefix) & (F.col("n") > 1)).select("body", "bucket")
+    more = _to_hubs(materialize(rare)).select("body", "hub").distinct()
+    more = _verified(more.join(tried, ["body", "hub"], "left_anti"), sets)
+    found = tried.unionByName(more).filter(F.col("similarity") >= similarity)
+    return materialize(found.select("body", "hub"))
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -255,7 +268,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float
         _shingle_sets(keyed.join(meeting.select("key"), "key")).dropDuplicates(["body"])
     )
 
-    links = _links(texts.join(meeting.select("body"), "body"), sets, similarity, recall)
+    links = _links(buckets.join(crowded, "bucket").select("body", "bucket"), sets, similarity)
     labels = _classes(links)
     members = texts.drop("signature", "key").join(labels, "body")
     counts = _link_counts(members, sets, similarity)
