@@ -25,22 +25,12 @@ def table_stream(
     schema: T.StructType,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet file ``<folder>/<name>.parquet`` and any parts
-    ``<folder>/<name>-*.parquet`` as they arrive, oldest first."""
+    """Stream the table ``<folder>/<name>.parquet``, a file or a folder of
+    parts, and any ``<folder>/<name>-*.parquet`` beside it, oldest first."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(folder)
-
-
-def folder_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream every Parquet file that lands in ``folder``."""
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def run_updates(
