@@ -64,28 +64,23 @@ def fit(
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
-    partitions: int | None = None,
-    rows_per_partition: int = 1000,
+    partitions: int = 4,
 ) -> Forecaster:
     """Fit the forest on model rows (grain, measures and lags).
 
-    The rows are spread over about one partition per ``rows_per_partition``
-    rows, at most the shuffle partition count: every tree level is one pass
-    over the data, so tiny partitions cost more in task overhead than they
-    gain in parallelism. Node ids are cached between levels.
+    Bagging draws per partition, so ``partitions`` is part of the model: the
+    same rows, seed and ``partitions`` give the same forest under any cluster
+    setting. Model rows are monthly segment totals, few at any fact count.
+    Node ids are cached between levels.
     """
     encoded_columns = fx.one_hot(train_rows, vocabulary).columns
     features = fx.feature_columns(encoded_columns, excluded, keys=())
     features = [c for c in features if c not in fx.CATEGORICAL and c != "split"]
-    if partitions is None:
-        limit = int(train_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(limit, -(-train_rows.count() // rows_per_partition)))
-    n = partitions
     shared_dir(train_rows.sparkSession)
     # hash partitioning and a sort fix each partition's rows and their order
     # (range bounds would come from a sample that differs run to run), and
     # bagging draws per partition, so the same rows give the same forest
-    fixed = train_rows.repartition(n, *fx.GRAIN).sortWithinPartitions(*fx.GRAIN)
+    fixed = train_rows.repartition(partitions, *fx.GRAIN).sortWithinPartitions(*fx.GRAIN)
     assembled = fx.assemble(fx.one_hot(fixed, vocabulary), features)
     forest = RandomForestRegressor(
         featuresCol="features",

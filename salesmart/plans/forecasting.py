@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.ordering import materialize, reuse
+from salesmart.functions.ordering import materialize
 from salesmart.ml import features as fx
 from salesmart.ml import forest
 from salesmart.session import run_folder
@@ -72,21 +72,15 @@ class Training:
 
     def __init__(self, spark: SparkSession, folder: str, order=fx.REGION_ORDER):
         # model rows feed the vocabulary, the split and the counts
-        rows = reuse(_rows(Star.read(spark, folder)))
+        rows = materialize(_rows(Star.read(spark, folder)))
         # the vocabulary is fitted on all complete rows, before the split
         self.vocabulary = fx.Vocabulary.fit(rows)
-        self.split = reuse(fx.ordered_split(rows, order))
+        self.split = materialize(fx.ordered_split(rows, order))
         self.train = self.split.filter(F.col("split") == "train").drop("split")
         self.test = self.split.filter(F.col("split") == "test").drop("split")
         self.train_rows = self.train.count()
         self.test_rows = self.test.count()
-        self.forecaster = forest.fit(
-            self.train, self.vocabulary, partitions=self._partitions(spark)
-        )
-
-    def _partitions(self, spark: SparkSession) -> int:
-        limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return max(1, min(limit, -(-self.train_rows // 1000)))
+        self.forecaster = forest.fit(self.train, self.vocabulary)
 
     def scored(self) -> DataFrame:
         return self.forecaster.predict(self.test)
