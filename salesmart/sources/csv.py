@@ -28,6 +28,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
     header = raw.columns
@@ -36,17 +38,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     unknown = sorted(set(header) - set(expected))
     if missing or unknown or len(header) != len(set(header)):
         raise CsvHeaderMismatch(f"missing {missing}, unknown {unknown}, header {header}")
-    cols = []
+    cols, checks = [], []
     for f in schema.fields:
         text = F.col(f.name)
         value = text.try_cast(f.dataType)
         bad = text.isNotNull() & value.isNull()
         message = F.concat(F.lit(f"unparsable {f.name}: "), text)
-        cols.append(F.when(bad, F.raise_error(message).cast(f.dataType)).otherwise(value).alias(f.name))
-    return raw.select(*cols)
+        checks.append(F.when(bad, F.raise_error(message).cast("boolean")))
+        cols.append(value.alias(f.name))
+    # A filter reads every column, so no query over some of them skips a check.
+    return raw.filter(F.coalesce(*checks, F.lit(True))).select(*cols)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as headed CSV part files: columns in table order, an
-    empty field for NULL, decimals with their scale."""
-    df.write.mode(mode).option("header", True).option("nullValue", "").csv(path)
+    empty field for NULL, decimals with their scale. Spaces, quotes and line
+    breaks inside a string are kept."""
+    writer = df.write.mode(mode).option("header", True).option("nullValue", "").option("escape", '"')
+    for side in ("Leading", "Trailing"):
+        writer = writer.option(f"ignore{side}WhiteSpace", False)
+    writer.csv(path)
