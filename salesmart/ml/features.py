@@ -153,10 +153,12 @@ def assemble(encoded: DataFrame, features: list[str], keep: list[str] = ()) -> D
     """``label`` (total_revenue as double) and ``features``, a vector of the
     given columns in order, plus any ``keep`` columns."""
     inputs = [f"_f{i}" for i in range(len(features))]
-    as_double = encoded.select(
-        *keep,
-        F.col(LABEL_SOURCE).cast("double").alias("label"),
-        *[F.col(f"`{c}`").cast("double").alias(n) for c, n in zip(features, inputs)],
+    # By place, because two indicators may have names that differ only in case.
+    place = {c: f"_c{i}" for i, c in enumerate(encoded.columns)}
+    as_double = encoded.toDF(*place.values()).select(
+        *[F.col(place[c]).alias(c) for c in keep],
+        F.col(place[LABEL_SOURCE]).cast("double").alias("label"),
+        *[F.col(place[c]).cast("double").alias(n) for c, n in zip(features, inputs)],
     )
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     return assembler.transform(as_double).select(*keep, "features", "label")

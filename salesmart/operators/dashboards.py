@@ -95,11 +95,14 @@ def territory_region_matrix(territory_rows: DataFrame, regions: list[str] | None
     if regions is None:
         regions = sorted(r[0] for r in rows.select("region").distinct().collect())
     cell = F.coalesce(F.col("total_revenue"), F.lit(0).cast(MONEY))
-    pivoted = rows.groupBy("territory_name").pivot("region", regions).agg(F.sum(cell))
-    return pivoted.select(
-        "territory_name",
-        *[F.coalesce(F.col(f"`{r}`"), F.lit(0)).cast(MONEY).alias(r) for r in regions],
-    )
+    sums = [
+        F.coalesce(F.sum(F.when(F.col("region") == r, cell)), F.lit(0)).cast(MONEY).alias(f"_{i}")
+        for i, r in enumerate(regions)
+    ]
+    if not sums:
+        return rows.select("territory_name").distinct()
+    # Region names come last: two of them may differ only in case.
+    return rows.groupBy("territory_name").agg(*sums).toDF("territory_name", *regions)
 
 
 def quarterly_region_roi(fact: DataFrame, date: DataFrame, territory: DataFrame) -> DataFrame:
