@@ -12,7 +12,6 @@ count each, so a value shared by a third of all rows costs one row.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -27,26 +26,19 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where one intermediate result feeds several branches of a plan, so
     the expensive input is computed once (a single job, where an eager
     ``checkpoint()`` computes its input twice) and a lost executor never
-    forces the lineage before it to be recomputed.
+    forces the lineage before it to be recomputed. Nothing stays cached, so
+    the next call reads its input afresh. The table goes when the session's
+    driver exits.
     """
     spark = df.sparkSession
     path = run_folder(spark, "table")
     df.write.parquet(path)
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(place)
     return spark.read.parquet(path)
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep ``df`` (memory, spilling to disk) for the several branches of
-    one plan that read it, so its input is computed once.
-
-    A lost block is recomputed from lineage; the range bounds of a range
-    exchange are fixed once per shuffle, so a recomputed block holds the
-    same rows. Use :func:`materialize` instead when the result must not
-    change after its input is modified.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _partition_count(df: DataFrame) -> int:
     configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200"
     return max(1, int(configured))
@@ -64,7 +56,7 @@ def running_total(
     )
     # The range boundaries come from a sample; keeping the partitioned rows
     # makes the per-partition totals and the rows they offset agree.
-    ranged = reuse(ranged)
+    ranged = materialize(ranged)
     offsets = (
         ranged.groupBy("_part")
         .agg(F.sum("_w").alias("_t"))

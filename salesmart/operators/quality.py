@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.ordering import reuse
+from salesmart.functions.ordering import materialize
 from salesmart.schema import FOREIGN_KEYS, NUMERIC_TYPE, PRIMARY_KEY, REQUIRED, STRING_WIDTH
 
 FACT_TABLES = ("fact_sales", "fact_sales_batch")
@@ -193,7 +193,7 @@ def integrity_summary(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         key = PRIMARY_KEY[name]
         # a few rows per table, read by the two branches below
-        counts = reuse(problem_counts(name, df, dims))
+        counts = materialize(problem_counts(name, df, dims))
         per_row = counts.filter(
             (F.col("problem") != "null_required") | (F.col("column_name") == key)
         ).select(

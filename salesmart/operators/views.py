@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import growth_percent, mean, per_thousand, ratio
 from salesmart.functions.ordering import (
+    materialize,
     percentiles_from_rank_table,
     rank_table,
-    reuse,
     with_rank,
 )
 
@@ -71,10 +71,10 @@ def rep_performance(
         "marketing_roi", ratio("total_revenue", "total_marketing_spend")
     )
     # the aggregate feeds two ranks, the percentiles and the output
-    base = reuse(joined)
+    base = materialize(joined)
     # one ordering of the distinct revenues gives both the revenue rank and
     # the percentiles
-    by_revenue = reuse(rank_table(base, "total_revenue"))
+    by_revenue = materialize(rank_table(base, "total_revenue"))
     cut = percentiles_from_rank_table(
         by_revenue, "total_revenue", {"p_top": top_fraction, "p_low": low_fraction}
     )
@@ -123,7 +123,7 @@ def territory_analysis(
     rows = territory.select(
         "territory_key", "territory_name", "region", "state", "population", "market_potential"
     ).join(per_territory, "territory_key", "inner")
-    rows = reuse(rows)
+    rows = materialize(rows)
     overall = rows.agg(mean("total_revenue").alias("_mean_revenue"))
     revenue = F.col("total_revenue").cast("double")
     return rows.crossJoin(F.broadcast(overall)).select(

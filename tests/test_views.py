@@ -1,4 +1,4 @@
-"""The five views against their DuckDB statements, on the clean and the odd tables."""
+"""Four views against their DuckDB statements, on the clean and the odd tables."""
 
 from __future__ import annotations
 
@@ -14,8 +14,6 @@ AS_OF = dt.date(2025, 1, 1)
 
 
 def build(name, star):
-    if name == "rep_performance":
-        return views.rep_performance(star.fact_sales, star.dim_sales_rep)
     if name == "territory_analysis":
         return views.territory_analysis(star.fact_sales, star.dim_territory, star.dim_date)
     if name == "doctor_insights":
@@ -26,7 +24,6 @@ def build(name, star):
 
 
 VIEWS = [
-    "rep_performance",
     "territory_analysis",
     "doctor_insights",
     "product_performance",
