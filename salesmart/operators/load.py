@@ -34,6 +34,7 @@ from salesmart.schema import (
     FOREIGN_KEYS,
     NUMERIC_TYPE,
     PRIMARY_KEY,
+    REQUIRED,
     STRING_WIDTH,
     warehouse_schema,
 )
@@ -64,20 +65,20 @@ def _rejected(warehouse: Warehouse, table: str, offered: int, problems: dict[str
 
 def with_stored_order(df: DataFrame) -> DataFrame:
     """Add ``_order``, the row's place in the stored extract: file path and
-    row index for a file scan, otherwise the partition-ordered row id."""
-    try:
-        return df.withColumn(
-            ORDER,
-            F.struct(
-                F.col("_metadata.file_path").alias("file"),
-                F.col("_metadata.row_index").alias("row"),
-            ),
-        )
-    except AnalysisException:
-        return df.withColumn(
-            ORDER,
-            F.struct(F.lit("").alias("file"), F.monotonically_increasing_id().alias("row")),
-        )
+    row index for Parquet; file path, start of the block and row id, which
+    grows within a block, for other files; else the partition-ordered row id."""
+    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    row_id = F.monotonically_increasing_id()
+    for file, block, row in (
+        (path, F.lit(0).cast("long"), F.col("_metadata.row_index")),
+        (path, start, row_id),
+    ):
+        try:
+            return df.withColumn(ORDER, F.struct(file.alias("file"), block.alias("block"), row.alias("row")))
+        except AnalysisException:
+            continue
+    nowhere = F.lit("").alias("file"), F.lit(0).cast("long").alias("block")
+    return df.withColumn(ORDER, F.struct(*nowhere, row_id.alias("row")))
 
 
 def _ensure_order(df: DataFrame) -> DataFrame:
@@ -135,18 +136,21 @@ def load_dimension(warehouse: Warehouse, table: str, offered: DataFrame) -> Load
     """Insert offered rows whose key is not stored yet; strict.
 
     Fails (status ``failed``), writing nothing, when an offered row has a
-    NULL key or an over-long string. A key offered twice keeps its
-    first row in stored order.
+    NULL key, a NULL in another required column or an over-long string. A
+    key offered twice keeps its first row in stored order.
     """
     key = PRIMARY_KEY[table]
     columns = [f.name for f in warehouse_schema(table).fields]
     offered = _ensure_order(offered)
+    checks = {
+        "null_key": F.col(key).isNull(),
+        **{f"null_{name}": F.col(name).isNull() for name in REQUIRED.get(table, ())},
+        "too_long": too_long(offered),
+    }
     counts = offered.agg(
-        F.count(F.lit(1)).alias("offered"),
-        F.sum(F.col(key).isNull().cast("int")).alias("null_key"),
-        F.sum(too_long(offered).cast("int")).alias("too_long"),
+        F.count(F.lit(1)).alias("offered"), *[F.count_if(bad).alias(name) for name, bad in checks.items()]
     ).first()
-    problems = {k: counts[k] or 0 for k in ("null_key", "too_long") if (counts[k] or 0) > 0}
+    problems = {name: counts[name] for name in checks if counts[name]}
     if problems:
         return _rejected(warehouse, table, counts["offered"], problems)
     stored = warehouse.read(table).select(key)
@@ -191,15 +195,19 @@ def load_doctor_batch(
 ) -> LoadResult:
     """Quarantine load of a dimension batch: append the loaded rows to the
     dimension and write quarantined rows with their reason to
-    ``<table>_quarantine`` under this load's partition."""
+    ``<table>_quarantine`` under this run's own partition. A rerun after a
+    stop takes over the stopped run's partition; finished runs keep theirs."""
     key = PRIMARY_KEY[table]
     columns = [f.name for f in warehouse_schema(table).fields]
     result = doctor_dispositions(warehouse.read(table), offered, key)
     result = materialize(result.select(*columns, "disposition", "reason", ORDER))
+    unfinished = warehouse.unfinished_run(load_id)
+    run_id = unfinished[1] if unfinished else warehouse.record_intent(load_id, table, 0)
     quarantined = result.filter(F.col("disposition") == "quarantined").select(*columns, "reason")
-    warehouse.overwrite_partition(f"{table}_quarantine", "load_id", load_id, quarantined)
+    warehouse.overwrite_partition(f"{table}_quarantine", "run_id", run_id, quarantined)
     loaded = to_warehouse_types(result.filter(F.col("disposition") == "loaded"), table)
     warehouse.append(table, loaded)
+    warehouse.record_commit(load_id, table, 0, run_id)
     counts = {r[0]: r[1] for r in result.groupBy("disposition").count().collect()}
     return LoadResult(
         table,
@@ -214,22 +222,11 @@ def load_doctor_batch(
 # facts ------------------------------------------------------------------
 
 
-def fact_mark(
-    warehouse: Warehouse, load_id: str | None, table: str = "fact_sales"
-) -> tuple[int, str | None]:
-    """(mark, run id) for a run of the load ``load_id``.
-
-    A run that started and never committed is resumed with its recorded
-    mark; otherwise a new run starts with the current largest sale id,
-    recorded before anything is written.
-    """
-    if load_id is not None:
-        unfinished = warehouse.unfinished_run(load_id)
-        if unfinished is not None:
-            return unfinished
-    mark = current_mark(warehouse, table)
-    run_id = warehouse.record_intent(load_id, table, mark) if load_id is not None else None
-    return mark, run_id
+def fact_mark(warehouse: Warehouse, load_id: str | None, table: str) -> tuple[int, str | None]:
+    """(mark, run id) of the load's unfinished run, else the current largest
+    sale id and no run id."""
+    unfinished = None if load_id is None else warehouse.unfinished_run(load_id)
+    return unfinished or (current_mark(warehouse, table), None)
 
 
 def current_mark(warehouse: Warehouse, table: str = "fact_sales") -> int:
@@ -336,14 +333,16 @@ def load_fact_batch(
     The mark is recorded under ``load_id`` before any row is written. A
     rerun with the same ``load_id`` reuses that mark, finds the rows a
     stopped run already appended (ids above the mark are written only by
-    this load) and appends only the missing ones; the quarantine partition
-    of the load is rewritten whole. The commit record is written last.
+    this load) and appends only the missing ones; the stopped run's quarantine
+    partition is rewritten whole, while finished runs keep theirs. The commit
+    record, written last, publishes the facts and the quarantine together.
     """
     mark, run_id = fact_mark(warehouse, load_id, table)
     result = materialize(fact_dispositions(batch, dims, mark))
+    run_id = run_id or warehouse.record_intent(load_id, table, mark)
     columns = [c for c in result.columns if c not in ("disposition", "reason", ORDER)]
     quarantined = result.filter(F.col("disposition") == "quarantined").select(*columns, "reason")
-    warehouse.overwrite_partition("fact_quarantine", "load_id", load_id, quarantined)
+    warehouse.overwrite_partition("fact_quarantine", "run_id", run_id, quarantined)
     loaded = to_warehouse_types(result.filter(F.col("disposition") == "loaded"), table)
     written = warehouse.read(table).select("sale_id").filter(F.col("sale_id") > F.lit(mark))
     missing = materialize(loaded.join(written, "sale_id", "left_anti").select(*FACT_SALES.names))
@@ -377,7 +376,8 @@ def load_facts_incremental(
     Rows with a NULL id or an id at or below the mark are skipped and
     counted. The load fails (status ``failed``), writing nothing, when a
     candidate id repeats, a foreign key is orphaned or a value does
-    not fit its warehouse type.
+    not fit its warehouse type. A failed load leaves no mark behind, so its
+    next attempt starts from the table as it then is.
     """
     mark, run_id = fact_mark(warehouse, load_id, table)
     above = F.col("sale_id").isNotNull() & (F.col("sale_id") > F.lit(mark))
@@ -399,6 +399,8 @@ def load_facts_incremental(
         k: counts[k] or 0 for k in ("duplicate_id", "orphan", "overflow") if (counts[k] or 0) > 0
     }
     if problems:
+        if run_id is not None:
+            warehouse.record_commit(load_id, table, mark, run_id)
         return _rejected(warehouse, table, offered, problems)
     # a resumed run appends only the candidates its stopped attempt did not
     written = warehouse.read(table).select("sale_id").filter(F.col("sale_id") > F.lit(mark))
@@ -407,7 +409,9 @@ def load_facts_incremental(
             *FACT_SALES.names
         )
     )
-    loaded = counts["candidates"]
+    loaded = rows.count()
+    if load_id is not None and run_id is None:
+        run_id = warehouse.record_intent(load_id, table, mark)
     warehouse.append(table, rows)
     if load_id is not None:
         warehouse.record_commit(load_id, table, _mark_after(mark, rows), run_id)

@@ -9,16 +9,21 @@ setting bad rows aside with a reason.
 from __future__ import annotations
 
 import hashlib
+import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.operators import load
 from salesmart.schema import FACT_EXTRACT, FOREIGN_KEYS, warehouse_schema
-from salesmart.sources.csv import read_csv
+from salesmart.sources.csv import CsvHeaderMismatch, read_csv
 from salesmart.sources.warehouse import Warehouse
 
+UNREADABLE = (PySparkException, Py4JJavaError, CsvHeaderMismatch)
+
 DIMENSION_ORDER = ("dim_date", "dim_sales_rep", "dim_doctor", "dim_product", "dim_territory")
 LOAD_ORDER = DIMENSION_ORDER + ("fact_sales",)
 
@@ -58,11 +63,34 @@ def dimensions(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.read(name) for name in set(FOREIGN_KEYS.values())}
 
 
+def _rows_in(spark: SparkSession, path: str) -> int | None:
+    """The rows of an extract whatever its fields hold; None if it cannot be read."""
+    try:
+        if path.endswith(".csv"):
+            return spark.read.options(header=True, multiLine=True, escape='"').csv(path).count()
+        return spark.read.parquet(path).count()
+    except UNREADABLE:
+        return None
+
+
+def _load_table(warehouse: Warehouse, table: str, extract: str) -> load.LoadResult:
+    offered = read_extract(warehouse.spark, extract, table)
+    if table != "fact_sales":
+        return load.load_dimension(warehouse, table, offered)
+    return load.load_facts_incremental(
+        warehouse, offered, dimensions(warehouse), load_id=load_id_for(extract, table)
+    )
+
+
 def etl_full_run(
     spark: SparkSession, warehouse_root: str, extracts: dict[str, str]
 ) -> DataFrame:
     """Load every table of LOAD_ORDER from ``extracts`` (table -> path) into
-    the warehouse at ``warehouse_root``; one status row per table."""
+    the warehouse at ``warehouse_root``; one status row per table.
+
+    An extract with a missing header, a field that does not parse or no file
+    at all makes its table ``failed``, like rows that break a rule. The
+    reason is logged."""
     warehouse = Warehouse(spark, warehouse_root)
     statuses = []
     stopped = False
@@ -70,18 +98,15 @@ def etl_full_run(
         if stopped:
             statuses.append((table, "not_run", None, 0))
             continue
-        offered = read_extract(spark, extracts[table], table)
-        if table == "fact_sales":
-            result = load.load_facts_incremental(
-                warehouse,
-                offered,
-                dimensions(warehouse),
-                load_id=load_id_for(extracts[table], table),
-            )
-        else:
-            result = load.load_dimension(warehouse, table, offered)
-        statuses.append((table, result.status, result.offered, result.loaded))
-        stopped = result.status == "failed"
+        extract = extracts[table]
+        try:
+            result = _load_table(warehouse, table, extract)
+            statuses.append((table, result.status, result.offered, result.loaded))
+            stopped = result.status == "failed"
+        except UNREADABLE as error:
+            logging.getLogger(__name__).error("loading %s from %s failed: %s", table, extract, error)
+            statuses.append((table, "failed", _rows_in(spark, extract), 0))
+            stopped = True
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
 
 

@@ -5,11 +5,14 @@ same naming the readers in :mod:`salesmart.star` use, so every report can
 run on a warehouse folder. Appends add part files. Loads of offered batches
 record their intent (the id mark fixed before writing) and their completion
 under ``<root>/_loads/<load_id>/``, which is what makes a stopped load
-restartable without loading a row twice.
+restartable without loading a row twice. Completion is also what publishes a
+run: :meth:`Warehouse.published_facts` and :meth:`Warehouse.quarantined` show a
+run's facts and its quarantined rows from the same commit record on.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -26,6 +29,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("mark", T.LongType()),
         T.StructField("run_id", T.StringType()),
+        T.StructField("recorded", T.LongType()),
     ]
 )
 
@@ -62,16 +66,42 @@ class Warehouse:
         """Replace one ``column=value`` partition of a partitioned table."""
         rows.write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
 
+    def published_facts(self, table: str = "fact_sales") -> DataFrame:
+        """The stored facts without those of a run that has not committed.
+
+        Such a run writes only ids above the mark it recorded, so one pushed
+        down comparison hides it. A later load of the table takes over rows
+        that a run left behind.
+        """
+        facts = self.read(table)
+        runs = self._log("intent").filter(F.col("table_name") == table)
+        last = runs.orderBy(F.desc("recorded")).first()
+        if last is None or self.unfinished_run(last.load_id) is None:
+            return facts
+        return facts.filter(F.col("sale_id") <= F.lit(last.mark))
+
+    def quarantined(self, table: str) -> DataFrame:
+        """The quarantined rows of every committed run, with its ``run_id``."""
+        committed = self._log("committed").select("run_id").distinct()
+        return self.spark.read.parquet(self.path(table)).join(committed, "run_id", "left_semi")
+
     # load log -----------------------------------------------------------
 
     def _log_path(self, load_id: str, entry: str) -> str:
         return f"{self.root.rstrip('/')}/_loads/{load_id}/{entry}"
 
+    def _log(self, entry: str) -> DataFrame:
+        """That entry of every load; no rows when there is none."""
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).json(self._log_path("*", entry))
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
     def record_intent(self, load_id: str, table: str, mark: int) -> str:
         """Record the id mark of a new run of a load before any of its rows
         are written; returns the run's id."""
-        run_id = uuid.uuid4().hex
-        row = self.spark.createDataFrame([(load_id, table, mark, run_id)], LOG_SCHEMA)
+        run_id = f"run-{uuid.uuid4().hex}"
+        row = self.spark.createDataFrame([(load_id, table, mark, run_id, time.time_ns())], LOG_SCHEMA)
         row.coalesce(1).write.mode("overwrite").json(self._log_path(load_id, "intent"))
         return run_id
 
@@ -91,38 +121,18 @@ class Warehouse:
         intent = self._log_entry(load_id, "intent")
         if intent is None:
             return None
-        commit = self._log_entry(load_id, "committed")
-        if commit is not None and commit.run_id == intent.run_id:
-            return None
-        return intent.mark, intent.run_id
+        commits = self._log("committed").filter(F.col("run_id") == intent.run_id)
+        return (intent.mark, intent.run_id) if commits.isEmpty() else None
 
     def record_commit(self, load_id: str, table: str, mark: int, run_id: str | None = None) -> None:
-        """Record a finished run of a load with the table's id mark after it."""
-        row = self.spark.createDataFrame([(load_id, table, mark, run_id)], LOG_SCHEMA)
-        row.coalesce(1).write.mode("overwrite").json(self._log_path(load_id, "committed"))
+        """Record a finished run of a load with the table's id mark after it;
+        the records of earlier runs stay."""
+        row = self.spark.createDataFrame([(load_id, table, mark, run_id, time.time_ns())], LOG_SCHEMA)
+        row.coalesce(1).write.mode("append").json(self._log_path(load_id, "committed"))
 
     def committed_mark(self, table: str) -> int | None:
         """The largest id mark recorded by a committed load of ``table``."""
-        path = f"{self.root.rstrip('/')}/_loads/*/committed"
-        try:
-            row = (
-                self.spark.read.schema(LOG_SCHEMA)
-                .json(path)
-                .filter(F.col("table_name") == table)
-                .agg(F.max("mark"))
-                .first()
-            )
-        except AnalysisException:
-            return None
-        return None if row is None else row[0]
-
-    def is_committed(self, load_id: str) -> bool:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(
-                self._log_path(load_id, "committed")
-            ).first() is not None
-        except AnalysisException:
-            return False
+        return self._log("committed").filter(F.col("table_name") == table).agg(F.max("mark")).first()[0]
 
 
 def copy_tables(spark: SparkSession, source: dict[str, DataFrame], warehouse: Warehouse) -> None:

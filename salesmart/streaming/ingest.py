@@ -91,6 +91,11 @@ def fact_batch_rows(
     return judged.unionByName(skipped)
 
 
+#: The name streamed loads have in the load log. Their micro-batches are
+#: visible as they land, so they do not count as unfinished loads of the table.
+STREAMED_FACTS = "fact_sales stream"
+
+
 def ingest_facts(
     spark: SparkSession,
     stream: DataFrame,
@@ -105,7 +110,10 @@ def ingest_facts(
     The id mark is fixed when the stream first starts and recorded under
     ``load_id``, so a restart keeps it even though the table has grown.
     """
-    mark, _ = load.fact_mark(warehouse, load_id)
+    mark = warehouse.recorded_mark(load_id)
+    if mark is None:
+        mark = load.current_mark(warehouse)
+        warehouse.record_intent(load_id, STREAMED_FACTS, mark)
     stream = stream if load.ORDER in stream.columns else load.with_stored_order(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -113,11 +121,11 @@ def ingest_facts(
         result = load.materialize(fact_batch_rows(batch, stored, dims, mark))
         columns = [c for c in result.columns if c not in ("disposition", "reason", load.ORDER)]
         quarantined = result.filter(F.col("disposition") == "quarantined").select(*columns, "reason")
-        quarantined.write.mode("overwrite").parquet(
-            f"{warehouse.path('fact_quarantine')}/load_id={load_id}/batch={batch_id}"
-        )
+        run_id = f"{load_id}-batch-{batch_id}"
+        warehouse.overwrite_partition("fact_quarantine", "run_id", run_id, quarantined)
         loaded = load.to_warehouse_types(result.filter(F.col("disposition") == "loaded"), "fact_sales")
         warehouse.append("fact_sales", loaded)
+        warehouse.record_commit(load_id, STREAMED_FACTS, mark, run_id)
 
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
@@ -153,11 +161,11 @@ def ingest_doctors(
             )
         )
         quarantined = result.filter(F.col("disposition") == "quarantined").select(*columns, "reason")
-        quarantined.write.mode("overwrite").parquet(
-            f"{warehouse.path(table + '_quarantine')}/load_id={load_id}/batch={batch_id}"
-        )
+        run_id = f"{load_id}-batch-{batch_id}"
+        warehouse.overwrite_partition(f"{table}_quarantine", "run_id", run_id, quarantined)
         loaded = load.to_warehouse_types(result.filter(F.col("disposition") == "loaded"), table)
         warehouse.append(table, loaded)
+        warehouse.record_commit(load_id, f"{table} stream", 0, run_id)
 
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 

@@ -292,3 +292,88 @@ def test_stopped_strict_load_resumes_exactly_once(spark, warehouse):
     assert ids == [1, 2, 5, 6, 7, 8, 9, 10, 11]
     again = load.load_facts_incremental(warehouse, batch, dims, load_id="strict")
     assert again.loaded == 0 and warehouse.read("fact_sales").count() == 9
+
+
+def test_failed_strict_load_leaves_no_mark_behind(spark, warehouse):
+    dims = small_star(spark, warehouse)
+    bad = spark.createDataFrame([offered_fact(7), offered_fact(8, rep=99)], FACT_EXTRACT)
+    assert load.load_facts_incremental(warehouse, bad, dims, load_id="x").status == "failed"
+    other = spark.createDataFrame([offered_fact(10)], FACT_EXTRACT)
+    assert load.load_facts_incremental(warehouse, other, dims, load_id="y").loaded == 1
+    mended = spark.createDataFrame([offered_fact(7), offered_fact(11)], FACT_EXTRACT)
+    retry = load.load_facts_incremental(warehouse, mended, dims, load_id="x")
+    assert (retry.loaded, retry.skipped) == (1, 1)
+    assert sorted(r.sale_id for r in warehouse.read("fact_sales").collect()) == [1, 2, 5, 10, 11]
+
+
+def test_quarantine_of_finished_runs_is_kept(spark, warehouse):
+    dims = small_star(spark, warehouse)
+
+    def batch(*rows):
+        return spark.createDataFrame(list(rows), FACT_EXTRACT)
+
+    def ids():
+        return sorted(r.sale_id for r in warehouse.quarantined("fact_quarantine").collect())
+
+    first = batch(offered_fact(6, rep=99), offered_fact(7))
+    load.load_fact_batch(warehouse, first, dims, "same path")
+    assert ids() == [6]
+    load.load_fact_batch(warehouse, first, dims, "same path")
+    assert ids() == [6]
+    load.load_fact_batch(warehouse, batch(offered_fact(8, rep=99)), dims, "same path")
+    assert ids() == [6, 8]
+
+
+def test_facts_and_quarantine_appear_together(spark, warehouse, monkeypatch):
+    dims = small_star(spark, warehouse)
+    batch = spark.createDataFrame([offered_fact(6), offered_fact(7, rep=99)], FACT_EXTRACT)
+    load.load_fact_batch(warehouse, spark.createDataFrame([offered_fact(5)], FACT_EXTRACT), dims, "before")
+
+    def seen():
+        facts = sorted(r.sale_id for r in warehouse.published_facts().collect())
+        return facts, [r.sale_id for r in warehouse.quarantined("fact_quarantine").collect()]
+
+    during, commit = [], Warehouse.record_commit
+
+    def watched(self, *args):
+        during.append(seen())
+        commit(self, *args)
+
+    monkeypatch.setattr(Warehouse, "record_commit", watched)
+    load.load_fact_batch(warehouse, batch, dims, "batch")
+    assert during == [([1, 2, 5], [])]
+    assert seen() == ([1, 2, 5, 6], [7])
+
+
+def test_required_date_must_be_present(spark, warehouse):
+    offered = spark.createDataFrame([(2, None, 2, 1, 1, 2024, 1, "January", False)], WAREHOUSE["dim_date"])
+    result = load.load_dimension(warehouse, "dim_date", offered)
+    assert result.status == "failed" and result.problems == {"null_date": 1}
+
+
+def test_first_row_wins_across_csv_files(spark, warehouse, tmp_path):
+    from salesmart.plans import etl
+
+    folder = tmp_path / "doctors.csv"
+    folder.mkdir()
+    header = ",".join(DIM_DOCTOR.names)
+    (folder / "a.csv").write_text(f"{header}\n2,Dr First,Oncology,H,C,High\n")
+    more = "".join(f"{key},Dr {key},Oncology,H,C,High\n" for key in range(100, 400))
+    (folder / "b.csv").write_text(f"{header}\n2,Dr Second,Oncology,H,C,High\n{more}")
+    etl.load_dimension(spark, warehouse.root, "dim_doctor", str(folder))
+    stored = warehouse.read("dim_doctor").filter("doctor_key = 2").collect()
+    assert [r.doctor_name for r in stored] == ["Dr First"]
+
+
+@pytest.mark.parametrize("text", ["doctor_key\n1\n", "{header}\nNA,Dr A,Oncology,H,C,High\n", None])
+def test_full_etl_reports_an_unreadable_extract(spark, warehouse, tmp_path, text):
+    from salesmart.plans import etl
+
+    small_star(spark, warehouse)
+    paths = {name: warehouse.path(name) for name in etl.LOAD_ORDER}
+    paths["dim_doctor"] = str(tmp_path / "doctors.csv")
+    if text:
+        (tmp_path / "doctors.csv").write_text(text.format(header=",".join(DIM_DOCTOR.names)))
+    rows = {r.table_name: r for r in etl.etl_full_run(spark, warehouse.root, paths).collect()}
+    assert [rows[t].status for t in etl.LOAD_ORDER] == ["loaded", "loaded", "failed"] + ["not_run"] * 3
+    assert (rows["dim_doctor"].rows_read, rows["dim_doctor"].rows_loaded) == (1 if text else None, 0)
