@@ -9,7 +9,9 @@ Large groups never become all their pairs. Exact copies count as one text. In
 a bucket every text is compared with the bucket's smallest text only. Where
 one of them is unlike it, as with documents that quote the same passage, the
 bucket's texts meet again by their rarest shingles: of two similar texts, one
-in five of the shingles, rarest first, must include a common one. Verified
+in five of the shingles, rarest first, must include a common one. There, too,
+each text first meets the smallest one; those that this leaves outside the
+largest class are compared with all texts that have the rare shingle. Verified
 links join texts to classes. Link counts
 use that Jaccard distance is a metric: texts within 0.1 of the same text are
 within 0.2 of each other, so only the others are compared with their class.
@@ -30,7 +32,7 @@ from salesmart.llm.rolling import RollingHash
 
 TREES = 16
 DEPTH = 8
-#: Texts of a class that one task compares with the class's outlying texts.
+#: Texts of a group that one task compares with the group's outlying texts.
 BLOCK = 256
 
 
@@ -142,11 +144,93 @@ def _links(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     rarest = F.row_number().over(W.partitionBy("body").orderBy("n", "bucket"))
     prefix = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1
     rare = each.join(known, "bucket").withColumn("place", rarest)
-    rare = rare.filter((F.col("place") <= prefix) & (F.col("n") > 1)).select("body", "bucket")
-    more = _to_hubs(materialize(rare)).select("body", "hub").distinct()
+    rare = rare.filter((F.col("place") <= prefix) & (F.col("n") > 1)).select("body", "bucket", "size", "place")
+    beside = materialize(_to_hubs(materialize(rare)))
+    more = beside.select("body", "hub").distinct()
     more = _verified(more.join(tried, ["body", "hub"], "left_anti"), sets)
     found = tried.unionByName(more).filter(F.col("similarity") >= similarity)
-    return materialize(found.select("body", "hub"))
+    labels = _classes(materialize(found.select("body", "hub")))
+    joined = labels.filter("body <> label").select("body", F.col("label").alias("hub"))
+    return materialize(joined.unionByName(_outlying_links(beside, labels, sets, similarity)))
+
+
+def _outlying_links(beside: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links that join the classes ``labels`` where similar texts share a rare
+    shingle (``bucket``) but neither is its hub.
+
+    Texts of a bucket's largest class are joined already, so only the others
+    ask, and each asks every block of the bucket's texts.
+    """
+    label = F.coalesce("label", "body").alias("label")
+    known = materialize(beside.join(labels, "body", "left").select("bucket", "body", "size", "place", label))
+    classes = known.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    mixed = classes.groupBy("bucket").agg(
+        F.max_by("label", F.struct("n", "label")).alias("largest"),
+        F.ceil(F.sum("n") / BLOCK).alias("parts"),
+        F.count("*").alias("classes"),
+    )
+    texts = known.join(mixed.filter("classes > 1"), "bucket")
+    own = texts.withColumn("part", F.pmod("body", "parts")).withColumn("asks", F.lit(False))
+    asking = texts.filter("label <> largest").withColumn("asks", F.lit(True))
+    asking = asking.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    columns = ["bucket", "part", "asks", "body", "label", "size", "place"]
+    blocks = own.select(*columns).unionByName(asking.select(*columns)).join(sets, "body")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, last = _Block(similarity), None
+        for batch in batches:
+            links = []
+            found = [np.asarray(x.values) for x in batch.column("shingles")]
+            for row, own in zip(batch.drop_columns(["shingles"]).to_pylist(), found):
+                if (row["bucket"], row["part"]) != last:
+                    block, last = _Block(similarity), (row["bucket"], row["part"])
+                if row["asks"]:
+                    links += [(row["body"], hub) for hub in block.join(row, own)]
+                else:
+                    block.add(row, own)
+            body, hub = zip(*links) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(body, pa.int64()), pa.array(hub, pa.int64())], ["body", "hub"])
+
+    return (
+        blocks.repartition("bucket", "part")
+        .sortWithinPartitions("bucket", "part", "asks")
+        .mapInArrow(run, "body long, hub long")
+    )
+
+
+class _Block:
+    """Texts that share a shingle, and the classes they belong to so far."""
+
+    def __init__(self, similarity: float):
+        self.similarity = similarity
+        self.rows: list[tuple[int, int, int, int]] = []  # body, label, size, places from the shingle on
+        self.sets: list[np.ndarray] = []
+        self.columns: list[np.ndarray] = []
+
+    def add(self, row: dict, found: np.ndarray) -> None:
+        self.rows.append((row["body"], row["label"], row["size"], row["size"] - row["place"] + 1))
+        self.sets.append(found)
+
+    def join(self, row: dict, found: np.ndarray) -> list[int]:
+        """One similar text of each other class; the classes become one."""
+        if not self.rows:
+            return []
+        if not self.columns:
+            self.columns = [np.array(c) for c in zip(*self.rows)]
+        bodies, labels, sizes, left = self.columns
+        # Where two texts meet first, all they share is still to come in both.
+        most = np.minimum(left, row["size"] - row["place"] + 1)
+        least = self.similarity / (1 + self.similarity) * (sizes + row["size"]) - 1e-6
+        tried = np.flatnonzero((labels != row["label"]) & (most >= least))
+        if not len(tried):
+            return []
+        lengths = sizes[tried]
+        flat = np.concatenate([self.sets[i] for i in tried])
+        common = np.add.reduceat(np.isin(flat, found), np.cumsum(lengths) - lengths, dtype=np.int64)
+        similar = tried[common / (lengths + row["size"] - common) >= self.similarity]
+        joined, first = np.unique(labels[similar], return_index=True)
+        labels[np.isin(labels, joined)] = row["label"]
+        return bodies[similar[first]].tolist()
 
 
 def _classes(links: DataFrame) -> DataFrame:

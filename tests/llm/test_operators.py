@@ -95,6 +95,16 @@ def test_near_duplicates(odd_documents):
     assert neardup.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_similar_texts_join_when_one_is_unlike_the_smallest(spark):
+    shared = list(range(1000, 1100))
+    own = {-9: 500, -5: 18, 1: 5, 2: 20}  # the first shares nothing but the bucket
+    sets = [(b, [*(shared if b != -9 else []), *range(b * 10000, b * 10000 + n)]) for b, n in own.items()]
+    sets = spark.createDataFrame(sets, "body long, shingles array<int>")
+    placed = sets.select("body", F.lit(7).cast("long").alias("bucket"))
+    labels = neardup._classes(neardup._links(placed, sets, 0.8))
+    assert {r["body"]: r["label"] for r in labels.collect()} == {-5: -5, 1: -5, 2: -5}
+
+
 def test_neighbours_of_odd_vectors(spark):
     nan = float("nan")
     rows = [(i, [1.0, i / 100]) for i in range(60)] + [(60, None), (61, [0.0, 0.0]), (62, [nan, 1.0]), (80, [1.0, 0.0])]
