@@ -151,6 +151,6 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     return (
         mixed.filter(F.col("taken") > 0)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-        .orderBy(F.col("finish") + F.col("_copy"))
+        .orderBy(F.col("finish") + (F.col("_copy") - 1) * F.col("source_size") / F.col("target"))
         .select("_row.*")
     )

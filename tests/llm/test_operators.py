@@ -63,6 +63,14 @@ def test_mix_meets_targets(odd_documents, spark):
     assert mixing.mixed_documents(odd_documents).columns == odd_documents.columns
 
 
+def test_every_stretch_of_a_mix_has_the_target_shares(spark):
+    rows = [(i, f"{i} two three four five", "a" if i < 100 else "b") for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = [r["source"] for r in mixing.mixed_documents(table).collect()]
+    assert (order.count("a"), order.count("b")) == (200, 400), "the small source is taken twice"
+    assert all(18 <= order[i : i + 60].count("a") <= 22 for i in range(0, 600, 60))
+
+
 def test_tokens_decode_to_the_text(odd_documents):
     for row in bpe.encode_and_decode(odd_documents, bpe.vocabulary_path()).collect():
         assert row["decoded"] == (row["text"] or "")
