@@ -1,24 +1,33 @@
-"""Character n-gram counts for language models, gathered from a whole table.
+"""Character n-gram models that are trained on a whole table and kept in Spark.
 
 A gram is four characters packed into 64 bits, the last one lowest. Python
 tasks count the grams of their own rows with sorted arrays; Spark adds the
 counts up. Lower orders are derived from the four-character grams.
+
+Every gram counts, so models grow with their text and stay distributed
+tables. Texts are scored in blocks of some million characters: the distinct
+grams of a block are joined with the models and meet its texts in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.functions.ordering import materialize
 
 ORDER = 4
-BITS = np.uint64(16)
-
+BITS = 16
+#: Characters whose distinct grams are looked up together.
+BLOCK = 8_000_000
 
 #: One bit per code point: whether it is a letter.
 LETTERS = np.packbits(np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000))
@@ -46,20 +55,13 @@ def grams(points: np.ndarray) -> np.ndarray:
     n = len(points)
     packed = padded[:n]
     for i in range(1, ORDER):
-        packed = packed << BITS | padded[i : i + n]
+        packed = packed << np.uint64(BITS) | padded[i : i + n]
     return packed
 
 
-def gram_counts(
-    rows: DataFrame, letters_only: bool, least_share: float = 1e-6
-) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """For each label of ``rows`` (``label``, ``text``), its grams in order and
-    their counts, over all rows with a label and a text.
-
-    Grams with less than ``least_share`` of their label's characters are left
-    out, so a label has at most ``1 / least_share`` grams on the driver,
-    however large the table.
-    """
+def gram_counts(rows: DataFrame, letters_only: bool) -> DataFrame:
+    """``label``, ``gram`` and ``n``, over all ``rows`` (``label``, ``text``)
+    with a label and a text."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -68,31 +70,159 @@ def gram_counts(
                 gram, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pd.DataFrame({"label": label, "gram": gram.view(np.int64), "n": n})
 
-    counts = materialize(
+    return materialize(
         rows.select("label", "text")
         .dropna()
         .mapInPandas(count, "label string, gram long, n long")
         .groupBy("label", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    totals = counts.groupBy("label").agg((F.sum("n") * least_share).alias("least"))
-    kept = counts.join(totals, "label").filter("n >= least").select("label", "gram", "n").toPandas()
-    out = {}
-    for label, part in kept.groupby("label"):
-        gram, n = part["gram"].to_numpy().view(np.uint64), part["n"].to_numpy(np.float64)
-        order = np.argsort(gram)
-        out[label] = (gram[order], n[order])
-    return out
-
-
-def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    """Values of the wanted keys in a sorted array."""
-    if not len(keys):
-        return np.full(len(wanted), default)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
-
-
-def suffixes(keys: np.ndarray, order: int) -> np.ndarray:
-    """The last ``order`` characters of each gram."""
-    return keys & np.uint64((1 << (16 * order)) - 1)
+
+
+def _suffix(gram: str, order: int) -> Column:
+    """The last ``order`` characters of a gram."""
+    return F.col(gram).bitwiseAND(F.lit((1 << (BITS * order)) - 1 if order < ORDER else -1))
+
+
+class GramModels:
+    """For each label, the probability of a gram's last character after the
+    ones before it: a share for the gram itself, and what its context leaves
+    over times the probability after a shorter context.
+
+    ``weigh`` gives both shares from a gram's count, its context's total and
+    the context's number of different grams. ``shorter`` counts a gram that
+    is one character shorter from those it ends. ``unseen`` is the
+    probability of a new character, from the number of known ones.
+    """
+
+    def __init__(
+        self,
+        counts: DataFrame,
+        weigh: Callable[[Column, Column, Column], tuple[Column, Column]],
+        shorter: Column,
+        unseen: Callable[[int], float],
+    ):
+        self.levels = []
+        for order in range(ORDER, 0, -1):
+            after = W.partitionBy("label", "context")
+            every = counts.withColumn("context", F.shiftrightunsigned("gram", BITS)).withColumns(
+                {"total": F.sum("n").over(after), "kinds": F.count("*").over(after)}
+            )
+            own, left = weigh(F.col("n"), F.col("total"), F.col("kinds"))
+            level = materialize(every.withColumns({"own": own, "left": left}).drop("total"))
+            self.levels.insert(0, level)
+            counts = level.groupBy("label", _suffix("gram", order - 1).alias("gram")).agg(shorter.alias("n"))
+        known = dict(self.levels[0].groupBy("label").agg(F.max("kinds")).collect())
+        self.labels = sorted(known)
+        self.unseen = [unseen(known[label]) for label in self.labels]
+
+    def _by_label(self, level: DataFrame, key: str, share: str) -> DataFrame:
+        each = [F.max(F.when(F.col("label") == label, F.col(share))) for label in self.labels]
+        return level.groupBy(key).agg(F.array(*each).alias(share))
+
+    def probabilities(self, wanted: DataFrame) -> DataFrame:
+        """``gram`` and ``p``, an array in the order of ``labels``, for each distinct gram."""
+        found = None
+        for order, level in enumerate(self.levels, 1):
+            asked = wanted.select(_suffix("gram", order).alias("gram")).distinct()
+            asked = (
+                asked.withColumn("context", F.shiftrightunsigned("gram", BITS))
+                .join(self._by_label(level, "gram", "own"), "gram", "left")
+                .join(self._by_label(level, "context", "left"), "context", "left")
+            )
+            if found is None:
+                asked = asked.withColumn("p", F.array(*map(F.lit, self.unseen)))
+            else:
+                asked = asked.withColumn("_short", _suffix("gram", order - 1)).join(
+                    found.withColumnRenamed("gram", "_short"), "_short"
+                )
+            p = [
+                F.coalesce(F.get("own", F.lit(i)), F.lit(0.0))
+                + F.coalesce(F.get("left", F.lit(i)), F.lit(1.0)) * F.get("p", F.lit(i))
+                for i in range(len(self.labels))
+            ]
+            found = asked.select("gram", F.array(*p).alias("p"))
+        return found
+
+    def judge(
+        self,
+        rows: DataFrame,
+        column: str,
+        read: Callable[[str | None], np.ndarray],
+        results: list[T.StructField],
+        decide: Callable[[list[np.ndarray], Callable[[np.ndarray], np.ndarray]], list[pa.Array]],
+    ) -> DataFrame:
+        """The rows with ``results``, which ``decide`` works out from the grams
+        that ``read`` finds in each text and a function that gives the natural
+        logarithms of their probabilities, one column per label."""
+        place, width, labels = rows.columns.index(column), len(rows.columns), len(self.labels)
+        own = [T.StructField(f.name, f.dataType) for f in rows.schema.fields]
+        stored = T.StructType([*own, T.StructField("_block", T.LongType()), T.StructField("_gram", T.LongType())])
+        schema = T.StructType([*rows.schema.fields, *results])
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Rows with the number of their block, and rows with its distinct grams."""
+            block, size, held, types = TaskContext.get().partitionId() << 32, 0, [], []
+
+            def distinct() -> pa.RecordBatch:
+                gram = np.unique(np.concatenate(held)).view(np.int64)
+                nothing = [pa.nulls(len(gram), t) for t in types]
+                columns = [*nothing, pa.array(np.full(len(gram), block)), pa.array(gram)]
+                return pa.RecordBatch.from_arrays(columns, stored.names)
+
+            for whole in batches:
+                types = whole.schema.types
+                for start in range(0, whole.num_rows, 500):
+                    batch = whole.slice(start, 500)
+                    found = np.concatenate([read(t.as_py()) for t in batch.column(place)])
+                    n = batch.num_rows
+                    columns = [*batch.columns, pa.array(np.full(n, block)), pa.nulls(n, pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, stored.names)
+                    held.append(np.unique(found))
+                    size += len(found)
+                    if size >= BLOCK:
+                        yield distinct()
+                        block, size, held = block + 1, 0, []
+            if held:
+                yield distinct()
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            last, keys, logs = None, [], []
+
+            def look_up(wanted: np.ndarray) -> np.ndarray:
+                return logs[0][np.searchsorted(keys[0], wanted.view(np.int64))]
+
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                block = batch.column(width).to_numpy()
+                text = batch.column(width + 1).is_null().to_numpy(zero_copy_only=False)
+                change = (block[1:] != block[:-1]) | (text[1:] != text[:-1])
+                edges = np.flatnonzero(np.r_[True, change, True])
+                for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                    part = batch.slice(start, end - start)
+                    if block[start] != last:
+                        last, keys, logs = block[start], [], []
+                    if not text[start]:
+                        keys.append(part.column(width + 1).to_numpy())
+                        logs.append(np.log(part.column(width + 2).flatten().to_numpy()).reshape(-1, labels))
+                        continue
+                    if len(keys) > 1:
+                        keys, logs = [np.concatenate(keys)], [np.concatenate(logs)]
+                    for at in range(0, part.num_rows, 500):
+                        some = part.slice(at, 500)
+                        decided = decide([read(t.as_py()) for t in some.column(place)], look_up)
+                        yield pa.RecordBatch.from_arrays([*some.columns[:width], *decided], schema.names)
+
+        dealt = materialize(rows.mapInArrow(deal, stored))
+        asked = dealt.filter("_gram is not null").select("_block", F.col("_gram").alias("gram"))
+        known = asked.join(self.probabilities(asked.select("gram")), "gram")
+        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in own]
+        known = known.select(*nothing, "_block", F.col("gram").alias("_gram"), F.col("p").alias("_p"))
+        texts = dealt.filter("_gram is null").withColumn("_p", F.lit(None).cast("array<double>"))
+        return (
+            texts.unionByName(known)
+            .repartition("_block")
+            .sortWithinPartitions("_block", F.col("_gram").asc_nulls_last())
+            .mapInArrow(run, schema)
+        )

@@ -2,93 +2,48 @@
 
 Each language has an interpolated Kneser-Ney model of four-character grams.
 A text goes to the language whose model gives it the lowest cross-entropy per
-character. The models are sorted arrays of packed grams, so a lookup is a
-binary search over a whole batch at once.
+character. The models keep every gram of their text, as tables in Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.llm.chargrams import BITS, ORDER, codes, gram_counts, grams, lookup, suffixes
+from salesmart.llm.chargrams import GramModels, codes, gram_counts, grams
 
 
-class KneserNey:
-    """Interpolated Kneser-Ney probabilities from counts of the longest grams.
-
-    Shorter grams are counted by how many different characters precede them.
-    """
-
-    def __init__(self, gram: np.ndarray, count: np.ndarray, discount: float = 0.75):
-        self.levels = []
-        for order in range(ORDER, 0, -1):
-            context = gram >> BITS
-            start = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
-            total = np.add.reduceat(count, start)
-            kinds = np.diff(np.r_[start, len(gram)])
-            share = np.repeat(total, kinds)
-            self.levels.append(
-                (gram, (count - discount) / share, context[start], discount * kinds / total)
-            )
-            # Gram types one character shorter, counted once for each type they end.
-            gram, count = np.unique(suffixes(gram, order - 1), return_counts=True)
-            count = count.astype(np.float64)
-        self.unseen = 1 / (len(self.levels[-1][0]) + 1)
-
-    def probability(self, gram: np.ndarray) -> np.ndarray:
-        """Of each gram's last character after the ones before it."""
-        p = np.full(len(gram), self.unseen)
-        for order, (keys, own, contexts, left) in zip(range(1, ORDER + 1), self.levels[::-1]):
-            wanted = suffixes(gram, order)
-            p = lookup(keys, own, wanted, 0.0) + lookup(contexts, left, wanted >> BITS, 1.0) * p
-        return p
+def _kneser_ney(n: Column, total: Column, kinds: Column, discount: float = 0.75) -> tuple[Column, Column]:
+    return (n - discount) / total, discount * kinds / total
 
 
 class LanguageModels:
-    """The models of all languages, with one table of log-probabilities for
-    every gram that any of them has met."""
-
-    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
-        self.names = sorted(counts)
-        self.models = [KneserNey(*counts[name]) for name in self.names]
-        self.grams = np.unique(np.concatenate([g for g, _ in counts.values()]))
-        self.table = self._logs(self.grams)
+    """Interpolated Kneser-Ney models of all languages. Shorter grams are
+    counted by how many different characters precede them."""
+
+    def __init__(self, counts: DataFrame):
+        self.grams = GramModels(counts, _kneser_ney, F.count("*"), lambda known: 1 / (known + 1))
+        self.names = self.grams.labels
         # What a language's own text costs per character, and how much that varies.
-        self.usual, self.spread = np.zeros(len(counts)), np.zeros(len(counts))
-        for i, name in enumerate(self.names):
-            gram, n = counts[name]
-            bits = -self.table[np.searchsorted(self.grams, gram), i]
-            self.usual[i] = np.average(bits, weights=n)
-            self.spread[i] = np.sqrt(np.average((bits - self.usual[i]) ** 2, weights=n))
-
-    def _logs(self, gram: np.ndarray) -> np.ndarray:
-        return np.log2(np.stack([m.probability(gram) for m in self.models], axis=1))
-
-    def costs(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Bits per character of each text (rows, none empty) in each language."""
-        wanted = np.concatenate(texts)
-        at = np.minimum(np.searchsorted(self.grams, wanted), len(self.grams) - 1)
-        logs = self.table[at]
-        new = np.flatnonzero(self.grams[at] != wanted)
-        if len(new):
-            kinds, place = np.unique(wanted[new], return_inverse=True)
-            logs[new] = self._logs(kinds)[place]
-        lengths = np.array([len(t) for t in texts])
-        starts = np.cumsum(lengths) - lengths
-        return -np.add.reduceat(logs, starts, axis=0) / lengths[:, None]
-
-
-def learn_languages(labelled: DataFrame, least_share: float = 1e-6) -> LanguageModels | None:
+        own = F.get("p", F.array_position(F.array(*map(F.lit, self.names)), F.col("label")).cast("int") - 1)
+        costs = counts.join(self.grams.probabilities(counts.select("gram")), "gram").withColumn("bits", -F.log2(own))
+        mean = F.sum(F.col("n") * F.col("bits")) / F.sum("n")
+        square = F.sum(F.col("n") * F.col("bits") ** 2) / F.sum("n")
+        found = {r[0]: r[1:] for r in costs.groupBy("label").agg(mean, square).collect()} if self.names else {}
+        self.usual = np.array([found[name][0] for name in self.names])
+        self.spread = np.sqrt(np.maximum(0, np.array([found[name][1] for name in self.names]) - self.usual**2))
+
+
+def learn_languages(labelled: DataFrame) -> LanguageModels | None:
     """Models from all rows of ``labelled`` (``text``, ``lang``) that have both;
     None when no row has letters and a language."""
-    counts = gram_counts(labelled.withColumnRenamed("lang", "label"), True, least_share)
-    return LanguageModels(counts) if counts else None
+    counts = gram_counts(labelled.withColumnRenamed("lang", "label"), True)
+    return None if counts.isEmpty() else LanguageModels(counts)
 
 
 def identify(documents: DataFrame, models: LanguageModels | None, tolerance: float = 12.0) -> DataFrame:
@@ -102,32 +57,33 @@ def identify(documents: DataFrame, models: LanguageModels | None, tolerance: flo
     not accepted. Only the text is looked at. Ties go to the first language
     in code point order. Columns of these names are replaced.
     """
-    results = {
-        "lang_pred": T.StringType(),
-        "score": T.DoubleType(),
-        "cross_entropy": T.DoubleType(),
-        "accepted": T.BooleanType(),
-    }
-    own = documents.drop(*results)
-    schema = T.StructType([*own.schema.fields, *[T.StructField(n, t) for n, t in results.items()]])
-    names, place = schema.names, own.columns.index("text")
-    shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps(models))
-
-    def judge(models: LanguageModels | None, texts: pa.Array) -> list[pa.Array]:
-        best, score = np.full(len(texts), -1), np.zeros(len(texts))
-        cost, accepted = np.full(len(texts), np.nan), np.zeros(len(texts), bool)
-        found = [grams(codes(t.as_py() or "", True)) for t in texts]
+    results = [
+        T.StructField("lang_pred", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("cross_entropy", T.DoubleType()),
+        T.StructField("accepted", T.BooleanType()),
+    ]
+    own = documents.drop(*[f.name for f in results])
+    if not models:
+        values = ("und", 0.0, None, False)
+        return own.withColumns({f.name: F.lit(v).cast(f.dataType) for f, v in zip(results, values)})
+    names, usual, spread = models.names, models.usual, models.spread
+
+    def decide(found: list[np.ndarray], logs: Callable[[np.ndarray], np.ndarray]) -> list[pa.Array]:
+        best, score = np.full(len(found), -1), np.zeros(len(found))
+        cost, accepted = np.full(len(found), np.nan), np.zeros(len(found), bool)
         some = np.array([i for i, g in enumerate(found) if len(g)], np.int64)
-        if len(some) and models:
-            costs = models.costs([found[i] for i in some])
+        if len(some):
+            lengths = np.array([len(found[i]) for i in some])
+            sums = np.add.reduceat(logs(np.concatenate(found)), np.cumsum(lengths) - lengths, axis=0)
+            costs = -sums / np.log(2) / lengths[:, None]
             top = costs.argmin(axis=1)
             lowest = costs[np.arange(len(some)), top]
-            lengths = np.array([len(found[i]) for i in some])
             odds = np.exp2(np.minimum(0, (lowest[:, None] - costs) * lengths[:, None]))
             best[some], score[some], cost[some] = top, 1 / odds.sum(axis=1), lowest
-            limit = models.usual[top] + 1 + tolerance * models.spread[top] / np.sqrt(lengths)
+            limit = usual[top] + 1 + tolerance * spread[top] / np.sqrt(lengths)
             accepted[some] = lowest <= limit
-        named = [models.names[i] if i >= 0 else "und" for i in best]
+        named = [names[i] if i >= 0 else "und" for i in best]
         return [
             pa.array(named, pa.string()),
             pa.array(score),
@@ -135,12 +91,4 @@ def identify(documents: DataFrame, models: LanguageModels | None, tolerance: flo
             pa.array(accepted),
         ]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = cloudpickle.loads(shared.value)
-        for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
-                judged = judge(models, batch.column(place))
-                yield pa.RecordBatch.from_arrays([*batch.columns, *judged], names)
-
-    return own.mapInArrow(run, schema)
+    return models.grams.judge(own, "text", lambda text: grams(codes(text or "", True)), results, decide)

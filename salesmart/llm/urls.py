@@ -9,15 +9,16 @@ log-likelihoods, against a threshold calibrated on all labelled URLs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from salesmart.llm.chargrams import BITS, ORDER, codes, gram_counts, grams, lookup, suffixes
+from salesmart.functions.ordering import materialize
+from salesmart.llm.chargrams import GramModels, codes, gram_counts, grams
 
 #: Verdict, host and path of each rule.
 RULES = (
@@ -32,26 +33,8 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 STEPS = 200  # score buckets per nat, for calibration
 
 
-class MarkovModel:
-    """Character probabilities that blend all context lengths (Witten-Bell)."""
-
-    def __init__(self, gram: np.ndarray, count: np.ndarray):
-        self.levels = []
-        for order in range(1, ORDER + 1):
-            keys, place = np.unique(suffixes(gram, order), return_inverse=True)
-            n = np.bincount(place, count)
-            context = keys >> BITS
-            start = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
-            total, kinds = np.add.reduceat(n, start), np.diff(np.r_[start, len(keys)])
-            own = n / np.repeat(total + kinds, kinds)
-            self.levels.append((keys, own, context[start], kinds / (total + kinds)))
-
-    def probability(self, gram: np.ndarray) -> np.ndarray:
-        p = np.full(len(gram), 1 / 256)
-        for order, (keys, own, contexts, left) in enumerate(self.levels, 1):
-            wanted = suffixes(gram, order)
-            p = lookup(keys, own, wanted, 0.0) + lookup(contexts, left, wanted >> BITS, 1.0) * p
-        return p
+def _witten_bell(n: Column, total: Column, kinds: Column) -> tuple[Column, Column]:
+    return n / (total + kinds), kinds / (total + kinds)
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -71,23 +54,18 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colum
     return name, verdict
 
 
-def _scored(urls: DataFrame, models: dict[str, MarkovModel]) -> DataFrame:
+def _scored(urls: DataFrame, models: GramModels) -> DataFrame:
     """Add ``score``: how much likelier per character the URL is as an accepted one."""
-    shared = urls.sparkSession.sparkContext.broadcast(cloudpickle.dumps(models))
+    allow, block = map(models.labels.index, ("allow", "block"))
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        models = cloudpickle.loads(shared.value)
-        for batch in batches:
-            found = [grams(codes(u or " ", False)) for u in batch]
-            flat = np.concatenate(found) if found else np.empty(0, np.uint64)
-            kinds, place = np.unique(flat, return_inverse=True)
-            allow, block = (models[v].probability(kinds) for v in ("allow", "block"))
-            sizes = np.array([len(f) for f in found])
-            sums = np.add.reduceat(np.log(allow / block)[place], np.cumsum(sizes) - sizes)
-            yield pd.Series(sums / sizes)
+    def decide(found: list[np.ndarray], logs: Callable[[np.ndarray], np.ndarray]) -> list[pa.Array]:
+        each = logs(np.concatenate(found))
+        sizes = np.array([len(f) for f in found])
+        sums = np.add.reduceat(each[:, allow] - each[:, block], np.cumsum(sizes) - sizes)
+        return [pa.array(sums / sizes)]
 
-    return urls.withColumn("score", score("url"))
+    results = [T.StructField("score", T.DoubleType())]
+    return models.judge(urls, "url", lambda url: grams(codes(url or " ", False)), results, decide)
 
 
 def _threshold(labelled: DataFrame) -> float:
@@ -119,11 +97,12 @@ def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     counts = gram_counts(
         labelled.select(F.col("verdict").alias("label"), F.col("url").alias("text")), False
     )
-    if len(counts) < 2:
+    models = GramModels(counts, _witten_bell, F.sum("n"), lambda known: 1 / 256)
+    if len(models.labels) < 2:
         return ruled.withColumn("verdict", F.coalesce("verdict", F.lit("allow"))).withColumn(
             "score", F.lit(None).cast("double")
         )
-    models = {label: MarkovModel(*c) for label, c in counts.items()}
-    least = _threshold(_scored(labelled, models))
+    scored = materialize(_scored(ruled, models))
+    least = _threshold(scored.filter("verdict is not null"))
     judged = F.when(F.col("score") >= least, "allow").otherwise("block")
-    return _scored(ruled, models).withColumn("verdict", F.coalesce("verdict", judged))
+    return scored.withColumn("verdict", F.coalesce("verdict", judged))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, langid, licenses, mixing, neardup, neighbours, pages, quality, suffixes, urls
+from salesmart.llm import bpe, chargrams, langid, licenses, mixing, neardup, neighbours, pages, quality, suffixes, urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -135,6 +135,23 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in langid.identify(asked, None).collect()} == {"und"}
 
 
+def test_models_keep_the_rarest_grams(spark):
+    rows = [("a", "ab " * 500_000), ("a", "qxz"), ("b", "cd " * 500_000)]
+    models = langid.learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    found = langid.identify(spark.createDataFrame([("qxz",)], "text string"), models).first()
+    assert found["lang_pred"] == "a" and found["score"] > 0.9
+
+
+def test_model_probabilities_add_up_to_one(spark):
+    table = spark.createDataFrame([("a", "abcab bca"), ("b", "cab")], "label string, text string")
+    models = langid.LanguageModels(chargrams.gram_counts(table, True)).grams
+    after = chargrams.grams(np.array([ord(c) for c in "ab "], np.uint64))[1] & ~np.uint64(0xFFFF)
+    asked = spark.createDataFrame([(int(after) | ord(c),) for c in "abc "], "gram long")
+    sums = np.sum([r["p"] for r in models.probabilities(asked).collect()], axis=0)
+    # The rest is left for characters that the label has not met.
+    assert np.all(sums <= 1) and sums[0] > 0.9
+
+
 def test_url_rules(spark):
     cases = {
         "http://A.Example.ORG/en/2?x#y": ("a.example.org", "/en/2", "org/", "allow"),
