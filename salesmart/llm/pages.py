@@ -5,7 +5,7 @@ path, each page stands beside the pages with the nearest URLs. The lines of
 the two are aligned by their longest common subsequence, and lines they share
 are deleted. Markup settles what one comparison cannot: elements that are
 never part of an article go even when their text is unique, and text inside
-an ``article`` or ``main`` element stays even when another page repeats it.
+an ``article`` element stays even when another page repeats it.
 
 Pages are range-partitioned on the URL, so a site with a third of all pages
 spreads over many tasks, and each task only looks one page back and ahead.
@@ -52,10 +52,10 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, bool]] = []  # tag, dropped, inside an article
+        self.stack: list[tuple[str, bool, bool, bool]] = []  # tag, dropped, inside main text, inside an article
         self.lines: list[tuple[str, bool]] = []
         self.parts: list[str] = []
-        self.dropped = self.article = False
+        self.dropped = self.main = self.article = False
 
     def flush(self) -> None:
         if self.parts:
@@ -64,7 +64,7 @@ class _Lines(HTMLParser):
             self.parts = []
 
     def _settle(self) -> None:
-        _, self.dropped, self.article = self.stack[-1] if self.stack else ("", False, False)
+        _, self.dropped, self.main, self.article = self.stack[-1] if self.stack else ("", False, False, False)
 
     def _pop(self, tags: set[str]) -> None:
         for i in range(len(self.stack) - 1, -1, -1):
@@ -87,9 +87,9 @@ class _Lines(HTMLParser):
         names = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role")).lower()
         marked = not MARKS.isdisjoint(names.split() if root else re.split(r"[^a-z]+", names))
         # The header of an article holds its headline; any other is the site's.
-        drop = tag in NEVER or (tag == "header" and not self.article) or (marked and tag not in ("body", "html"))
-        inside = self.article or tag in ("article", "main") or "role" in dict(attributes) and "main" in names.split()
-        self.stack.append((tag, self.dropped or drop, inside))
+        drop = tag in NEVER or (tag == "header" and not self.main) or (marked and tag not in ("body", "html"))
+        inside = self.main or tag in ("article", "main") or "role" in dict(attributes) and "main" in names.split()
+        self.stack.append((tag, self.dropped or drop, inside, self.article or tag == "article"))
         self._settle()
 
     def handle_endtag(self, tag: str) -> None:
@@ -104,7 +104,7 @@ class _Lines(HTMLParser):
 
 def page_lines(html: str) -> list[tuple[str, bool]]:
     """The page's blocks of text that may belong to an article, white space
-    folded, each with whether it stands in an ``article`` or ``main``."""
+    folded, each with whether it stands in an ``article``."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
@@ -139,18 +139,17 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 def main_text(lines: list[tuple[str, bool]], others: list[list[tuple[str, bool]]]) -> str:
     """The article: lines that no neighbour shares, and all in an article element.
 
-    ``others`` are neighbours, nearest first. One that shares nine tenths of
-    the text is a copy of the page and says nothing about its site.
+    ``others`` are neighbours, nearest first. The first that shares lines but
+    not all of them counts. One that shares nine tenths of the text may be
+    another version of the page and is tried last.
     """
-    if any(article for _, article in lines):
-        lines, others = [x for x in lines if x[1]], []
     texts = [t for t, _ in lines]
     size = sum(map(len, texts))
-    for other in others:
-        shared = shared_lines(texts, [t for t, _ in other])
-        if sum(len(texts[i]) for i in shared) < 0.9 * size:
-            texts = [t for i, t in enumerate(texts) if i not in shared]
-            break
+    found = [shared_lines(texts, [t for t, _ in other]) for other in others]
+    for shared in sorted(found, key=lambda x: sum(len(texts[i]) for i in x) >= 0.9 * size):
+        kept = [t for i, (t, article) in enumerate(lines) if article or i not in shared]
+        if shared and kept:
+            return "\n\n".join(kept)
     return "\n\n".join(texts)
 
 

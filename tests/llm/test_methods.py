@@ -75,3 +75,9 @@ def test_an_article_element_is_kept_whole():
     html = "<nav>Menu</nav><article><h1>T</h1><p><b>a<br>b<p>c<aside>ad</aside></article><p>later"
     lines = pages.page_lines(html)
     assert pages.main_text(lines, [lines]) == "T\n\na b\n\nc"
+
+
+def test_a_teaser_in_an_article_element_does_not_replace_the_story():
+    page = "<main><div>Menu of the site</div><div>{}</div><article>Teaser</article></main>"
+    one, other = (pages.page_lines(page.format(x)) for x in ("The story", "Another one"))
+    assert pages.main_text(one, [other]) == "The story\n\nTeaser"
