@@ -1,30 +1,37 @@
-"""Extract the article of a web page by comparing it with its nearest neighbour.
+"""Extract the article of a web page by comparing it with its nearest neighbours.
 
 Pages of a site share their menus, notices and footers. Sorted by host and
 path, each page stands beside the pages with the nearest URLs. The lines of
 the two are aligned by their longest common subsequence, and lines they share
 are deleted. Markup settles what one comparison cannot: elements that are
 never part of an article go even when their text is unique, and text inside
-an ``article`` element stays even when another page repeats it.
+an ``article`` element stays even when another page repeats it. A copy of the
+page says nothing about its site, so the nearest different pages count.
 
 Pages are range-partitioned on the URL, so a site with a third of all pages
-spreads over many tasks, and each task only looks one page back and ahead.
+spreads over many tasks. Each partition is lent the nearest pages beyond its
+edges, so results do not depend on where the edges lie.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
+from itertools import groupby
 from os.path import commonprefix
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.functions.ordering import materialize
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -153,6 +160,29 @@ def main_text(lines: list[tuple[str, bool]], others: list[list[tuple[str, bool]]
     return "\n\n".join(texts)
 
 
+def _lend(edges: list[tuple[int, str, str, int]]) -> list[tuple[int, str, int, int]]:
+    """Which edge pages (``_part``, ``_edge``) other partitions need, and their
+    place there: the nearest page of the host before and after the partition,
+    and the nearest one that is no copy of it."""
+    parts: dict[int, dict[str, tuple[str, int]]] = defaultdict(dict)
+    for part, edge, host, kind in edges:
+        parts[part][edge] = (host, kind)
+    lent = []
+    for step, names, facing, places in (
+        (1, ("last", "before last"), "first", (-1, -2)),
+        (-1, ("first", "second"), "last", (2**62, 2**62 + 1)),
+    ):
+        near: list[tuple[int, str, str, int]] = []
+        for part in sorted(parts)[::step]:
+            own = parts[part]
+            lent += [(x[0], x[1], part, at) for x, at in zip(near, places) if x[2] == own[facing][0]]
+            there = [(part, name, *own[name]) for name in names if name in own]
+            if len(there) == 1 and own["first"][0] == own["last"][0]:  # nothing but copies
+                there += [x for x in near if x[2] == there[0][2] and x[3] != there[0][3]][:1]
+            near = there
+    return lent
+
+
 def extract_articles(pages: DataFrame) -> DataFrame:
     """The pages with ``text``: the article's blocks joined by two line feeds,
     white space inside a block folded to one space, empty if there is none.
@@ -168,30 +198,104 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     order = ["_host", "_path", *(c for c in ("page_id",) if c in own.columns)]
     kept = [f for f in own.schema.fields if f.name != "html"]
     schema = T.StructType([*kept, T.StructField("text", T.StringType())])
-    names, html = schema.names, own.columns.index("html")
+    names, html, width = schema.names, own.columns.index("html"), len(kept)
     at = [own.columns.index(f.name) for f in kept]
+    extra = T._parse_datatype_string(
+        "_host string, _path string, _kind long, _part int, _place long, _edge string, "
+        "_texts array<string>, _inside array<boolean>"
+    )
+    parsed = T.StructType([*[T.StructField(f.name, f.dataType) for f in kept], *extra.fields])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The lines of each page, and once more those at the partition's edges."""
+        part, place, edges, types = TaskContext.get().partitionId(), 0, {}, []
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            columns = [batch.column(i) for i in (html, batch.num_columns - 2, batch.num_columns - 1)]
-            for i, (source, host, path) in enumerate(zip(*columns)):
-                yield batch, i, page_lines(source.as_py() or ""), host.as_py(), path.as_py()
+        def record(columns: list[pa.Array], found: list[tuple], edge: list[str | None]) -> pa.RecordBatch:
+            host, path, kind, lines = zip(*found)
+            n = len(found)
+            more = [
+                pa.array(host, pa.string()),
+                pa.array(path, pa.string()),
+                pa.array(kind, pa.int64()),
+                pa.array([part] * n, pa.int32()),
+                pa.array(range(place, place + n), pa.int64()),
+                pa.array(edge, pa.string()),
+                pa.array([[t for t, _ in x] for x in lines], pa.list_(pa.string())),
+                pa.array([[a for _, a in x] for x in lines], pa.list_(pa.bool_())),
+            ]
+            return pa.RecordBatch.from_arrays([*columns, *more], parsed.names)
+
+        for whole in batches:
+            types = [whole.column(i).type for i in at]
+            for start in range(0, whole.num_rows, 500):
+                batch, found = whole.slice(start, 500), []
+                for source, host, path in zip(*(batch.column(i) for i in (html, batch.num_columns - 2, batch.num_columns - 1))):
+                    lines = page_lines(source.as_py() or "")
+                    digest = blake2b(repr(lines).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+                    page = (host.as_py(), path.as_py(), int.from_bytes(digest, "big", signed=True), lines)
+                    found.append(page)
+                    first, last = edges.setdefault("first", page), edges.get("last", page)
+                    if page[0] == first[0] and page[2] != first[2]:
+                        edges.setdefault("second", page)
+                    if page[0] != last[0]:
+                        edges.pop("before last", None)
+                    elif page[2] != last[2]:
+                        edges["before last"] = last
+                    edges["last"] = page
+                yield record([batch.column(i) for i in at], found, [None] * len(found))
+                place += len(found)
+        if edges:
+            yield record([pa.nulls(len(edges), t) for t in types], list(edges.values()), list(edges))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, page, texts = None, None, []
-        for after in _with_end(rows(batches)):
-            if page:
-                near = [x for x in (before, after) if x and x[3] and x[3] == page[3]]
-                near.sort(key=lambda x: -len(commonprefix([x[4], page[4]])))
-                texts.append(main_text(page[2], [x[2] for x in near]))
-                if after is None or after[0] is not page[0]:
-                    columns = [page[0].column(i) for i in at]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], names)
-                    texts = []
-            before, page = page, after
+        waiting: deque[pa.RecordBatch] = deque()
+        texts: list[str] = []
+
+        def pages() -> Iterator[tuple]:
+            for batch in batches:
+                waiting.append(batch.select([*range(width), width + 5]))
+                columns = [batch.column(width + i) for i in (3, 0, 2, 1, 6, 7)]
+                for part, host, kind, path, found, inside in zip(*columns):
+                    yield (part.as_py(), host.as_py(), kind.as_py()), path.as_py(), found, inside
+
+        def copies() -> Iterator[tuple]:
+            """Pages in a row that are copies: host and kind, paths, lines."""
+            for key, group in groupby(pages(), lambda page: page[0]):
+                _, path, found, inside = next(group)
+                lines = list(zip(found.as_py(), inside.as_py()))
+                yield key, [path, *(page[1] for page in group)], lines
+
+        before, same = None, None
+        for after in _with_end(copies()):
+            if same:
+                key, paths, lines = same
+                near = [(x[1][i], x[2]) for x, i in ((before, -1), (after, 0)) if x and key[1] and x[0][:2] == key[:2]]
+                known: dict[bool, str] = {}
+                for path in paths:
+                    close = [len(commonprefix([x[0], path])) for x in near]
+                    turned = len(near) == 2 and close[1] > close[0]
+                    if turned not in known:
+                        known[turned] = main_text(lines, [x[1] for x in (near[::-1] if turned else near)])
+                    texts.append(known[turned])
+                while waiting and len(texts) >= waiting[0].num_rows:
+                    batch = waiting.popleft()
+                    n = batch.num_rows
+                    whole = [*batch.columns[:width], pa.array(texts[:n], pa.string())]
+                    yield pa.RecordBatch.from_arrays(whole, names).filter(batch.column(width).is_null())
+                    texts = texts[n:]
+            before, same = same, after
 
+    stored = materialize(placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(parse, parsed))
+    edges = stored.filter("_edge is not null")
+    lent = _lend([tuple(r) for r in edges.select("_part", "_edge", "_host", "_kind").collect()])
+    lent = pages.sparkSession.createDataFrame(lent, "_part int, _edge string, _to int, _at long")
+    lent = edges.join(F.broadcast(lent), ["_part", "_edge"]).withColumns({"_part": F.col("_to"), "_place": F.col("_at")})
     return (
-        placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema)
+        stored.filter("_edge is null")
+        .unionByName(lent.select(*parsed.names))
+        .repartition("_part")
+        .sortWithinPartitions("_part", "_place")
+        .mapInArrow(run, schema)
     )
 
 

@@ -172,3 +172,21 @@ def test_pages_without_url_or_html(spark):
     rows = [(1, None, None), (2, "http://a.b/1", "<p>x  y"), (3, "http://a.b/2", "")]
     found = pages.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r["page_id"]: r["text"] for r in found.collect()} == {1: "", 2: "x y", 3: ""}
+
+
+def test_short_stories_amid_copies_lose_the_menu_in_any_partitioning(spark):
+    page = "<div>" + "Menu and notices. " * 40 + "</div><div>{}</div>"
+    stories = ["One."] * 9 + ["Two."] * 9 + ["Three."]
+    rows = [(i, f"http://a.b/{i:02}", page.format(x)) for i, x in enumerate(stories)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for parts in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            found = {r["page_id"]: r["text"] for r in pages.extract_articles(table).collect()}
+            assert found == dict(enumerate(stories))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
