@@ -23,12 +23,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     An empty field is NULL; every other field must parse as its column's
     type ('NA' included), otherwise the read fails. A missing or unknown
     header fails the read, as does a line with the wrong number of fields.
+    Only strings may hold line breaks; Spark splits files without strings
+    over many tasks.
     """
+    strings = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
     raw = (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", strings)
         .option("escape", '"')
         .csv(path)
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.plans import io, reports
 from salesmart.schema import FACT_EXTRACT, FACT_SALES
@@ -102,3 +103,16 @@ def test_views_are_queryable_by_name(spark, sf001):
         "SELECT SUM(f.revenue) FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key"
     ).first()[0]
     assert total == direct
+
+
+def test_numeric_csv_is_split_over_tasks(spark, tmp_path):
+    path = tmp_path / "numbers.csv"
+    path.write_text("a,b\n" + "".join(f"{i},{i}\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        found = csv.read_csv(spark, str(path), T.StructType().add("b", "long").add("a", "long"))
+        assert found.rdd.getNumPartitions() > 1
+        assert found.distinct().count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
