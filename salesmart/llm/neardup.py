@@ -1,9 +1,9 @@
 """Find documents whose five-word shingles overlap by a Jaccard similarity of 0.8 or more.
 
-A MinHash LSH forest proposes pairs: every tree is a trie over a signature of
-minimum hashes, and texts that share a prefix in any tree are candidates. The
-prefix is shortened until similar texts meet with the target recall. Each
-candidate is then verified on its full shingle sets.
+Banded MinHash LSH proposes pairs: texts that agree in the first minimum hashes
+of any of 16 bands are candidates. All texts use the same number of hashes, the
+largest at which similar texts meet with the target recall. Each candidate is
+then verified on its full shingle sets.
 
 Large groups never become all their pairs. Exact copies count as one text. In
 a bucket every text is compared with the bucket's smallest text only. Where
@@ -126,7 +126,7 @@ def _to_hubs(placed: DataFrame) -> DataFrame:
 
 def _links(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Verified links (``body``, ``hub``) that join all similar texts, from the
-    texts' places in the trees (``body``, ``bucket``)."""
+    texts' places in the bands (``body``, ``bucket``)."""
     near = materialize(_to_hubs(placed).select("body", "hub", "bucket"))
     tried = materialize(_verified(near.select("body", "hub").distinct(), sets))
 
