@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import duck, rows_match
+from tables import duck, rows_match
 from salesmart.operators import check_sql, derive
 from salesmart.plans import checks as jobs
 from salesmart.plans import reports

@@ -54,7 +54,9 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
 
 def test_reports_see_a_replaced_file(spark, sf0001, tmp_path):
     folder = tmp_path / "star"
-    shutil.copytree(sf0001, folder)
+    folder.mkdir()
+    for table in os.listdir(sf0001):
+        shutil.copyfile(os.path.join(sf0001, table), folder / table)
     total = lambda: reports.rep_performance(spark, str(folder)).agg(F.sum("total_transactions")).first()[0]
     before = total()
     facts = pq.read_table(f"{sf0001}/fact_sales.parquet")

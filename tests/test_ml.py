@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, rows_match
+from tables import duck, rows_match
 from salesmart import ml
 from salesmart.ml import features as fx
 from salesmart.ml import forest

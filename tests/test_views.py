@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import duck, rows_match
+from tables import duck, rows_match
 from salesmart.operators import check_sql, views
 from salesmart.star import Star
 
