@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.ordering import materialize
-from salesmart.llm import bpe, langid, licenses, mixing, neardup, neighbours, pages, quality, suffixes, urls
+from salesmart.llm import (
+    bpe, infilling, langid, licenses, mixing, neardup, neighbours, pages, quality, suffixes, urls,
+)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -100,3 +102,14 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     articles = pages.extract_articles(_read(spark, folder, "pages").select("page_id", "url", "html"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, with digests of
+    the result and of the text rebuilt from it."""
+    cut = infilling.fill_in_middle(_read(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
