@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import random
-
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-
+from made_up import sentence
 
-def sentence(seed: int, n: int) -> str:
-    """Made-up words; the same seed gives the same text."""
-    r = random.Random(seed)
-    return " ".join("".join(r.choices("aeinorst", k=r.randint(2, 9))) for _ in range(n))
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 @pytest.fixture(scope="session")

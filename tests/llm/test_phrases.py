@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import sentence
+from made_up import sentence
 from salesmart.llm import phrases
 
 
