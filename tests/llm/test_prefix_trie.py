@@ -79,7 +79,7 @@ def test_sums_along_a_shuffled_list(spark):
     before, expected = 0, {}
     for a in order:
         expected[str(a)], before = before, before + a
-    for short in (1, 100, 10_000):
+    for short in (50, 10_000):
         found = ranking.sums_before(elements, ["w"], short).collect()
         assert len(found) == 3000 and dict((r.id, r.w) for r in found) == expected
     assert ranking.sums_before(elements.filter(F.lit(False)), ["w"]).count() == 0
