@@ -65,13 +65,14 @@ def fit(
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
     partitions: int = 4,
+    leaf_rows: int = 1,
 ) -> Forecaster:
     """Fit the forest on model rows (grain, measures and lags).
 
     Bagging draws per partition, so ``partitions`` is part of the model: the
     same rows, seed and ``partitions`` give the same forest under any cluster
     setting. Model rows are monthly segment totals, few at any fact count.
-    Node ids are cached between levels.
+    Node ids are cached between levels. A leaf holds ``leaf_rows`` or more.
     """
     encoded_columns = fx.one_hot(train_rows, vocabulary).columns
     features = fx.feature_columns(encoded_columns, excluded, keys=())
@@ -90,6 +91,7 @@ def fit(
         seed=seed,
         featureSubsetStrategy="all",
         cacheNodeIds=True,
+        minInstancesPerNode=leaf_rows,
     )
     return Forecaster(forest.fit(assembled), vocabulary, features)
 

@@ -6,8 +6,9 @@ value list, splits 80/20 in order, fits the forest, scores the holdout and
 reports metrics and the top features. The other functions expose each step.
 
 Same-period doctor counts and marketing spend are features, so the holdout
-metrics overstate forecasting skill; the scores are of existing rows, not a
-forecast of a future quarter.
+metrics overstate forecasting skill, and the scores are of existing rows.
+``next_quarter_forecast`` looks ahead instead, from features known when the
+last quarter ends, and ``forecast_backtest`` measures how well that works.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions.ordering import materialize
 from salesmart.ml import features as fx
-from salesmart.ml import forest
+from salesmart.ml import forecast, forest
 from salesmart.session import run_folder
 from salesmart.star import Star
 
@@ -133,3 +134,13 @@ def demand_forecast_training(spark: SparkSession, folder: str, out: str | None =
     result = spark.createDataFrame([row], TRAINING_SCHEMA)
     result.coalesce(1).write.mode("overwrite").parquet(f"{out}/metrics")
     return result
+
+
+def next_quarter_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of every segment in the quarter after the latest one."""
+    return forecast.next_quarter_forecast(_table(Star.read(spark, folder)))
+
+
+def forecast_backtest(spark: SparkSession, folder: str, least_quarters: int = 4) -> DataFrame:
+    """Forecasts of past quarters, each from earlier ones only, against their sales."""
+    return forecast.backtest(_table(Star.read(spark, folder)), least_quarters)
