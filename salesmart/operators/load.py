@@ -232,16 +232,18 @@ def fact_mark(warehouse: Warehouse, load_id: str | None, table: str) -> tuple[in
 def current_mark(warehouse: Warehouse, table: str = "fact_sales") -> int:
     """The largest stored sale id, or 0.
 
-    Ids only grow, so the scan is limited to ids above the mark recorded by
-    the last committed load: the filter reaches the Parquet reader, which
-    skips every row group whose statistics lie at or below it.
+    Ids only grow, so the scan is limited to ids from the mark on that the
+    last committed load recorded: the filter reaches the Parquet reader, which
+    skips every row group whose statistics lie below it. If no such id is
+    stored, the table was restored to an earlier state and is scanned whole.
     """
     known = warehouse.committed_mark(table)
     facts = warehouse.read(table)
-    if known is None:
-        return high_water_mark(facts).first()["mark"]
-    newer = high_water_mark(facts.filter(F.col("sale_id") > F.lit(known))).first()["mark"]
-    return max(known, newer)
+    if known is not None:
+        newest = facts.filter(F.col("sale_id") >= F.lit(known)).agg(F.max("sale_id")).first()[0]
+        if newest is not None:
+            return newest
+    return high_water_mark(facts).first()["mark"]
 
 
 def _mark_after(mark: int, appended: DataFrame) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.operators import load
+from salesmart.operators import load, merge
 from salesmart.schema import FACT_EXTRACT, FOREIGN_KEYS, warehouse_schema
 from salesmart.sources.csv import CsvHeaderMismatch, read_csv
 from salesmart.sources.warehouse import Warehouse
@@ -147,3 +147,12 @@ def resume_fact_load(spark: SparkSession, warehouse_root: str, extract: str) ->
     whole fact table afterwards."""
     fact_batch_quarantine(spark, warehouse_root, extract)
     return Warehouse(spark, warehouse_root).read("fact_sales")
+
+
+def fact_corrections_merge(spark: SparkSession, warehouse_root: str, extract: str) -> DataFrame:
+    """Merge a fact extract by sale id, so that corrected and late sales
+    arrive; returns the whole fact table afterwards. The counts are logged."""
+    warehouse = Warehouse(spark, warehouse_root)
+    result = merge.merge_facts(warehouse, read_extract(spark, extract, "fact_sales"), dimensions(warehouse))
+    logging.getLogger(__name__).info("merged %s: %s", extract, result.dispositions)
+    return result.rows

@@ -6,8 +6,14 @@ run on a warehouse folder. Appends add part files. Loads of offered batches
 record their intent (the id mark fixed before writing) and their completion
 under ``<root>/_loads/<load_id>/``, which is what makes a stopped load
 restartable without loading a row twice. Completion is also what publishes a
-run: :meth:`Warehouse.published_facts` and :meth:`Warehouse.quarantined` show a
-run's facts and its quarantined rows from the same commit record on.
+run: :meth:`Warehouse.published` and :meth:`Warehouse.quarantined` show a run's
+facts and its quarantined rows from the same commit record on.
+
+A merge changes stored rows, so it writes the files that hold them anew, under
+``_merges/<run_id>`` in the table's own folder, and then records which files
+those replace. Readers leave the replaced files out. Nothing is deleted: who
+read the table before goes on reading it as it was. As the record lies in the
+table's folder, a table that is restored or replaced as a whole brings its own.
 """
 
 from __future__ import annotations
@@ -16,6 +22,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +40,9 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+#: One row per file that a merge replaced, and one without a file per merge.
+MERGE_SCHEMA = "run_id string, file string, has_rows boolean"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -53,11 +63,20 @@ class Warehouse:
             return False
 
     def read(self, table: str) -> DataFrame:
-        """The stored rows; an empty frame of the warehouse schema when the
-        table has not been written yet."""
+        """The stored rows, those of unfinished loads too; an empty frame of
+        the warehouse schema when the table has not been written yet."""
         if not self.exists(table):
             return self.spark.createDataFrame([], warehouse_schema(table))
-        return self.spark.read.parquet(self.path(table))
+        return self._current_files(table)
+
+    def _current_files(self, table: str) -> DataFrame:
+        """The rows of all files but those that a merge replaced."""
+        log = self._merges(table)
+        merged = sorted({self._merge_path(table, r.run_id, "rows") for r in log if r.has_rows})
+        rows = self.spark.read.parquet(self.path(table), *merged)
+        replaced = [r.file for r in log if r.file]
+        # Spark leaves files out by this filter before it opens them.
+        return rows.filter(~F.col("_metadata.file_path").isin(replaced)) if replaced else rows
 
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(table))
@@ -66,25 +85,45 @@ class Warehouse:
         """Replace one ``column=value`` partition of a partitioned table."""
         rows.write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
 
-    def published_facts(self, table: str = "fact_sales") -> DataFrame:
-        """The stored facts without those of a run that has not committed.
+    def published(self, table: str = "fact_sales") -> DataFrame:
+        """The stored rows without those of a load that has not committed.
 
-        Such a run writes only ids above the mark it recorded, so one pushed
+        Such a load writes only ids above the mark it recorded, so one pushed
         down comparison hides it. A later load of the table takes over rows
         that a run left behind.
         """
-        facts = self.read(table)
-        runs = self._log("intent").filter(F.col("table_name") == table)
-        last = runs.orderBy(F.desc("recorded")).first()
-        if last is None or self.unfinished_run(last.load_id) is None:
-            return facts
-        return facts.filter(F.col("sale_id") <= F.lit(last.mark))
+        rows, mark = self._current_files(table), self.unfinished_mark(table)
+        return rows if mark is None else rows.filter(F.col("sale_id") <= F.lit(mark))
 
     def quarantined(self, table: str) -> DataFrame:
         """The quarantined rows of every committed run, with its ``run_id``."""
-        committed = self._log("committed").select("run_id").distinct()
+        committed = self._log("committed").select("run_id")
+        merged = self.spark.createDataFrame([(r.run_id,) for r in self._merges()], "run_id string")
+        committed = committed.unionByName(merged).distinct()
         return self.spark.read.parquet(self.path(table)).join(committed, "run_id", "left_semi")
 
+    # merges ---------------------------------------------------------------
+
+    def _merge_path(self, table: str, run_id: str, part: str) -> str:
+        return f"{self.path(table)}/_merges/{run_id}/{part}"
+
+    def _merges(self, table: str = "fact_sales") -> list:
+        """The record of every merge into ``table``: a row per replaced file."""
+        try:
+            return self.spark.read.schema(MERGE_SCHEMA).json(self._merge_path(table, "*", "replaced")).collect()
+        except (AnalysisException, Py4JJavaError):  # a table without merges, maybe a single file
+            return []
+
+    def replace_files(self, table: str, run_id: str, rows: DataFrame | None, files: list[str]) -> None:
+        """Let ``rows`` take the place of ``files``, all at once: readers see
+        neither the rows nor the run's quarantine before the record is there."""
+        if rows is not None:
+            rows.write.parquet(self._merge_path(table, run_id, "rows"))
+        record = [(run_id, file, rows is not None) for file in [None, *files]]
+        self.spark.createDataFrame(record, MERGE_SCHEMA).coalesce(1).write.json(
+            self._merge_path(table, run_id, "replaced")
+        )
+
     # load log -----------------------------------------------------------
 
     def _log_path(self, load_id: str, entry: str) -> str:
@@ -97,6 +136,15 @@ class Warehouse:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
+    def unfinished_mark(self, table: str) -> int | None:
+        """The mark of the latest load of ``table`` if it has not committed."""
+        try:
+            runs = self.spark.read.schema(LOG_SCHEMA).json(self._log_path("*", "intent"))
+        except AnalysisException:
+            return None
+        last = runs.filter(F.col("table_name") == table).orderBy(F.desc("recorded")).first()
+        return last.mark if last and self.unfinished_run(last.load_id) else None
+
     def record_intent(self, load_id: str, table: str, mark: int) -> str:
         """Record the id mark of a new run of a load before any of its rows
         are written; returns the run's id."""

@@ -12,10 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.schema import ALL_TABLES, STAR_TABLES
+from salesmart.sources.warehouse import Warehouse
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` (a file or a folder of part files)."""
+    """Read ``<folder>/<name>.parquet`` (a file or a folder of part files).
+
+    Facts are read as the last committed load or merge left them, so every
+    report sees a run's facts when its quarantine appears, and not before.
+    """
+    if name == "fact_sales":
+        return Warehouse(spark, folder).published(name)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

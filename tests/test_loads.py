@@ -330,7 +330,7 @@ def test_facts_and_quarantine_appear_together(spark, warehouse, monkeypatch):
     load.load_fact_batch(warehouse, spark.createDataFrame([offered_fact(5)], FACT_EXTRACT), dims, "before")
 
     def seen():
-        facts = sorted(r.sale_id for r in warehouse.published_facts().collect())
+        facts = sorted(r.sale_id for r in warehouse.published().collect())
         return facts, [r.sale_id for r in warehouse.quarantined("fact_quarantine").collect()]
 
     during, commit = [], Warehouse.record_commit
