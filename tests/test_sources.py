@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,10 +80,27 @@ def test_fact_layout_filters_match(spark, odd, tmp_path):
     ):
         assert laid.filter(cond).exceptAll(fact.filter(cond)).count() == 0
         assert fact.filter(cond).count() == laid.filter(cond).count()
-    pruned = spark.read.parquet(out).filter(layout.date_range_filter(100, 160))
-    assert pruned.count() == fact.filter(F.col("date_key").between(100, 160)).count()
-    plan = pruned._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+
+
+def row_groups(path):
+    """The least and greatest value of every column in each row group."""
+    for part in path.glob("*.parquet"):
+        meta = pq.ParquetFile(part).metadata
+        for group in map(meta.row_group, range(meta.num_row_groups)):
+            columns = map(group.column, range(group.num_columns))
+            yield {c.path_in_schema: (c.statistics.min, c.statistics.max) for c in columns if c.statistics.has_min_max}
+
+
+def test_fact_layout_rules_out_most_row_groups_for_every_key(spark, sf001, tmp_path):
+    fact = read_table(spark, sf001, "fact_sales")
+    layout.write_fact_layout(fact, str(tmp_path / "laid"), partitions=256)
+    groups = list(row_groups(tmp_path / "laid"))
+    assert len(groups) > 200
+    for key in layout.KEYS:
+        values = [r[0] for r in fact.select(key).filter(F.col(key).isNotNull()).sample(0.01, 1).collect()]
+        read = sum(key in g and g[key][0] <= v <= g[key][1] for g in groups for v in values)
+        # sorted by one key, all others would read every group; a grid of four keys can reach a quarter
+        assert read / len(groups) / len(values) < 0.5, key
 
 
 def test_jdbc_round_trip(spark, sf0001):
