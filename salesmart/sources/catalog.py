@@ -5,19 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-from salesmart.operators import views
-from salesmart.schema import WAREHOUSE
-from salesmart.star import Star
-
-VIEW_NAMES = (
-    "vw_rep_performance",
-    "vw_territory_analysis",
-    "vw_doctor_insights",
-    "vw_product_performance",
-    "vw_quarterly_trends",
-)
+from salesmart.schema import PRIMARY_KEY, WAREHOUSE
+from salesmart.sources.definitions import VIEWS, definitions
 
 
 def create_star(spark: SparkSession, database: str, location: str) -> None:
@@ -32,42 +23,45 @@ def create_star(spark: SparkSession, database: str, location: str) -> None:
         )
 
 
-def register_views(star: Star, as_of: dt.date | None = None) -> dict[str, DataFrame]:
-    """Register the star tables and the five views as temporary views.
+def load_star(spark: SparkSession, database: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Add to each declared table the offered rows whose key it does not hold.
+
+    Values are stored as they are given. A stored row never changes, so a
+    second load of the same tables adds nothing; rows that share a new key
+    all go in. Returns ``table_name`` and ``row_count``, the rows stored now.
+    """
+    for name, offered in tables.items():
+        key, target = PRIMARY_KEY[name], f"{database}.{name}"
+        stored = spark.table(target).select(F.col(key).alias("_stored"))
+        new = offered.join(stored, F.col(key).eqNullSafe(F.col("_stored")), "left_anti")
+        new.select(*WAREHOUSE[name].names).write.insertInto(target)
+    return row_counts(spark, {name: f"{database}.{name}" for name in tables}, "table_name")
+
+
+def register_views(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> None:
+    """Register the star tables and the five analytic views in ``folder`` as
+    temporary views, replacing those of the same names.
 
-    Registering again replaces the definitions. A view reads the files
-    listed when it was registered, so register again after a load.
+    Their definitions are stored, not their rows: every query reads the files
+    that are there when it runs. Only a merge of corrections asks for
+    registering again, as it writes a new version of the fact table.
     """
-    star.register()
-    built = {
-        "vw_rep_performance": views.rep_performance(star.fact_sales, star.dim_sales_rep),
-        "vw_territory_analysis": views.territory_analysis(
-            star.fact_sales, star.dim_territory, star.dim_date
-        ),
-        "vw_doctor_insights": views.doctor_insights(
-            star.dim_doctor, star.fact_sales, star.dim_date, as_of
-        ),
-        "vw_product_performance": views.product_performance(star.fact_sales, star.dim_product),
-        "vw_quarterly_trends": views.quarterly_trends(
-            star.fact_sales, star.dim_date, star.dim_territory
-        ),
-    }
-    for name, df in built.items():
-        df.createOrReplaceTempView(name)
-    return built
-
-
-def view_row_counts(spark: SparkSession, names=VIEW_NAMES) -> DataFrame:
-    """One row per view: its name and current number of rows, each counted
-    by SQL against the registered name."""
-    schema = T.StructType(
-        [T.StructField("view_name", T.StringType()), T.StructField("row_count", T.LongType())]
-    )
-    counts = [(n, spark.sql(f"SELECT COUNT(*) FROM {n}").first()[0]) for n in names]
-    return spark.createDataFrame(counts, schema)
-
-
-def run_sql(spark: SparkSession, star: Star, query: str, as_of: dt.date | None = None) -> DataFrame:
-    """Run ad hoc SQL over the star tables and the registered views."""
-    register_views(star, as_of)
+    for name, sql in definitions(spark, folder, as_of).items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+
+
+def row_counts(spark: SparkSession, names: dict[str, str], label: str) -> DataFrame:
+    """One row per entry of ``names``: the entry, and the rows that SQL counts in what it names."""
+    counts = [(label_of, spark.sql(f"SELECT count(*) FROM {name}").first()[0]) for label_of, name in names.items()]
+    return spark.createDataFrame(counts, f"{label} string, row_count bigint")
+
+
+def view_row_counts(spark: SparkSession) -> DataFrame:
+    """The current number of rows of each registered view."""
+    return row_counts(spark, {name: name for name in VIEWS}, "view_name")
+
+
+def run_sql(spark: SparkSession, folder: str, query: str, as_of: dt.date | None = None) -> DataFrame:
+    """Run ad hoc SQL over the star tables and the analytic views in ``folder``."""
+    register_views(spark, folder, as_of)
     return spark.sql(query)
