@@ -12,7 +12,7 @@ count each, so a value shared by a third of all rows costs one row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -39,6 +39,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize_counted(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize` with aggregates over all rows, taken while they are
+    written instead of in another pass."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, *[column.alias(name) for name, column in metrics.items()]))
+    return stored, seen.get
+
+
 def _partition_count(df: DataFrame) -> int:
     configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200"
     return max(1, int(configured))

@@ -6,7 +6,7 @@ of ``sale_id``. Two styles are offered:
 
 * strict loads (:func:`load_dimension`, :func:`load_facts_incremental`)
   validate the whole batch and write nothing when any new row is bad;
-* quarantine loads (:func:`load_doctor_batch`, :func:`load_fact_batch`)
+* quarantine loads (:func:`load_dimension_batch`, :func:`load_fact_batch`)
   give every offered row a disposition, write the good rows and set the bad
   ones aside with a reason.
 
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.ordering import materialize
+from salesmart.functions.ordering import materialize, materialize_counted
 from salesmart.operators.quality import high_water_mark, overflows
 from salesmart.schema import (
     FACT_SALES,
@@ -162,15 +162,25 @@ def load_dimension(warehouse: Warehouse, table: str, offered: DataFrame) -> Load
     return LoadResult(table, inserted, counts["offered"], loaded, counts["offered"] - loaded)
 
 
-def doctor_dispositions(stored: DataFrame, offered: DataFrame, key: str = "doctor_key") -> DataFrame:
-    """Every offered row with disposition and reason: quarantined
-    (null_key, too_long), skipped (key stored), loaded (first valid row of a
-    new key in stored order) or duplicate (a later one)."""
+DISPOSITIONS = ("loaded", "skipped", "duplicate", "quarantined")
+
+
+def _judged(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """``rows`` stored, and the number of them with each disposition."""
+    counts = {name: F.count_if(F.col("disposition") == name) for name in DISPOSITIONS}
+    return materialize_counted(rows, **counts, **metrics)
+
+
+def dimension_dispositions(stored: DataFrame, offered: DataFrame, table: str = "dim_doctor") -> DataFrame:
+    """Every offered row with disposition and reason: quarantined (null_key,
+    NULL in another required column, too_long), skipped (key stored), loaded
+    (first valid row of a new key in stored order) or duplicate (a later one)."""
+    key = PRIMARY_KEY[table]
     offered = _ensure_order(offered)
-    flagged = offered.withColumn(
-        "reason",
-        F.when(F.col(key).isNull(), F.lit("null_key")).when(too_long(offered), F.lit("too_long")),
-    )
+    reason = F.when(F.col(key).isNull(), F.lit("null_key"))
+    for name in REQUIRED.get(table, ()):
+        reason = reason.when(F.col(name).isNull(), F.lit(f"null_{name}"))
+    flagged = offered.withColumn("reason", reason.when(too_long(offered), F.lit("too_long")))
     # quarantined rows (NULL keys among them) never enter the joins
     quarantined = flagged.filter(F.col("reason").isNotNull()).select(
         *offered.columns, "reason", F.lit("quarantined").alias("disposition")
@@ -190,17 +200,16 @@ def doctor_dispositions(stored: DataFrame, offered: DataFrame, key: str = "docto
     return judged.unionByName(quarantined)
 
 
-def load_doctor_batch(
+def load_dimension_batch(
     warehouse: Warehouse, offered: DataFrame, load_id: str, table: str = "dim_doctor"
 ) -> LoadResult:
     """Quarantine load of a dimension batch: append the loaded rows to the
     dimension and write quarantined rows with their reason to
     ``<table>_quarantine`` under this run's own partition. A rerun after a
     stop takes over the stopped run's partition; finished runs keep theirs."""
-    key = PRIMARY_KEY[table]
-    columns = [f.name for f in warehouse_schema(table).fields]
-    result = doctor_dispositions(warehouse.read(table), offered, key)
-    result = materialize(result.select(*columns, "disposition", "reason", ORDER))
+    columns = warehouse_schema(table).names
+    result = dimension_dispositions(warehouse.read(table), offered, table)
+    result, counts = _judged(result.select(*columns, "disposition", "reason", ORDER))
     unfinished = warehouse.unfinished_run(load_id)
     run_id = unfinished[1] if unfinished else warehouse.record_intent(load_id, table, 0)
     quarantined = result.filter(F.col("disposition") == "quarantined").select(*columns, "reason")
@@ -208,13 +217,12 @@ def load_doctor_batch(
     loaded = to_warehouse_types(result.filter(F.col("disposition") == "loaded"), table)
     warehouse.append(table, loaded)
     warehouse.record_commit(load_id, table, 0, run_id)
-    counts = {r[0]: r[1] for r in result.groupBy("disposition").count().collect()}
     return LoadResult(
         table,
         result.orderBy(ORDER).drop(ORDER),
         sum(counts.values()),
-        counts.get("loaded", 0),
-        counts.get("skipped", 0),
+        counts["loaded"],
+        counts["skipped"],
         counts,
     )
 
@@ -340,7 +348,9 @@ def load_fact_batch(
     record, written last, publishes the facts and the quarantine together.
     """
     mark, run_id = fact_mark(warehouse, load_id, table)
-    result = materialize(fact_dispositions(batch, dims, mark))
+    top = F.max(F.when(F.col("disposition") == "loaded", F.col("sale_id")))
+    result, counts = _judged(fact_dispositions(batch, dims, mark), top=top)
+    top = counts.pop("top")
     run_id = run_id or warehouse.record_intent(load_id, table, mark)
     columns = [c for c in result.columns if c not in ("disposition", "reason", ORDER)]
     quarantined = result.filter(F.col("disposition") == "quarantined").select(*columns, "reason")
@@ -349,19 +359,13 @@ def load_fact_batch(
     written = warehouse.read(table).select("sale_id").filter(F.col("sale_id") > F.lit(mark))
     missing = materialize(loaded.join(written, "sale_id", "left_anti").select(*FACT_SALES.names))
     warehouse.append(table, missing)
-    # one pass over the stored dispositions gives the counts and the new mark
-    summary = result.groupBy("disposition").agg(
-        F.count(F.lit(1)).alias("n"), F.max("sale_id").alias("top")
-    ).collect()
-    counts = {r["disposition"]: r["n"] for r in summary}
-    top = next((r["top"] for r in summary if r["disposition"] == "loaded"), None)
     warehouse.record_commit(load_id, table, mark if top is None else max(mark, top), run_id)
     return LoadResult(
         table,
         result.orderBy(ORDER).drop(ORDER),
         sum(counts.values()),
-        counts.get("loaded", 0),
-        counts.get("skipped", 0),
+        counts["loaded"],
+        counts["skipped"],
         counts,
     )
 

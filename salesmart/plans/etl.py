@@ -110,6 +110,29 @@ def etl_full_run(
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
 
 
+AUDIT_SCHEMA = (
+    "table_name string, rows_read bigint, rows_loaded bigint, rows_skipped bigint, "
+    "rows_duplicate bigint, rows_quarantined bigint, rows_after bigint"
+)
+
+
+def load_audit(spark: SparkSession, warehouse_root: str, extracts: dict[str, str]) -> DataFrame:
+    """Load every table of LOAD_ORDER tolerantly and account for every
+    offered row: it is loaded, skipped as stored, a duplicate, or quarantined
+    with a reason. Facts are checked against the dimensions as just loaded."""
+    warehouse = Warehouse(spark, warehouse_root)
+    rows = []
+    for table in LOAD_ORDER:
+        offered, load_id = read_extract(spark, extracts[table], table), load_id_for(extracts[table], table)
+        if table == "fact_sales":
+            result = load.load_fact_batch(warehouse, offered, dimensions(warehouse), load_id)
+        else:
+            result = load.load_dimension_batch(warehouse, offered, load_id, table)
+        counts = [result.dispositions[d] for d in load.DISPOSITIONS]
+        rows.append((table, result.offered, *counts, warehouse.read(table).count()))
+    return spark.createDataFrame(rows, AUDIT_SCHEMA)
+
+
 def load_dimension(spark: SparkSession, warehouse_root: str, table: str, extract: str) -> DataFrame:
     """Strict insert-only load of one dimension; returns the inserted rows."""
     warehouse = Warehouse(spark, warehouse_root)
@@ -139,7 +162,7 @@ def doctor_batch_quarantine(spark: SparkSession, warehouse_root: str, extract: s
     """Quarantine load of a doctor extract; returns every row with its disposition."""
     warehouse = Warehouse(spark, warehouse_root)
     offered = read_extract(spark, extract, "dim_doctor")
-    return load.load_doctor_batch(warehouse, offered, load_id_for(extract, "dim_doctor")).rows
+    return load.load_dimension_batch(warehouse, offered, load_id_for(extract, "dim_doctor")).rows
 
 
 def resume_fact_load(spark: SparkSession, warehouse_root: str, extract: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -90,6 +91,16 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches ``pattern``, in whatever store."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        return bool(store.globStatus(path))
+    except Py4JJavaError:  # some stores refuse to look below a file
+        return False
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder under the shared folder, unique to one run of a job."""
     base = shared_dir(spark)

@@ -22,13 +22,12 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.schema import warehouse_schema
+from salesmart.session import path_exists
 
 LOG_SCHEMA = T.StructType(
     [
@@ -53,14 +52,7 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}.parquet"
 
     def exists(self, table: str) -> bool:
-        return self._readable(self.path(table))
-
-    def _readable(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
         """The stored rows, those of unfinished loads too; an empty frame of
@@ -78,6 +70,15 @@ class Warehouse:
         # Spark leaves files out by this filter before it opens them.
         return rows.filter(~F.col("_metadata.file_path").isin(replaced)) if replaced else rows
 
+    def select_sql(self, table: str) -> str:
+        """SQL that reads the table's current files, those appended later too."""
+        log = self._merges(table)
+        merged = sorted({self._merge_path(table, r.run_id, "rows") for r in log if r.has_rows})
+        replaced = ", ".join(f"'{r.file}'" for r in log if r.file)
+        where = f" WHERE _metadata.file_path NOT IN ({replaced})" if replaced else ""
+        columns = ", ".join(warehouse_schema(table).names)
+        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{p}`{where}" for p in [self.path(table), *merged])
+
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(table))
 
@@ -98,7 +99,7 @@ class Warehouse:
     def quarantined(self, table: str) -> DataFrame:
         """The quarantined rows of every committed run, with its ``run_id``."""
         committed = self._log("committed").select("run_id")
-        merged = self.spark.createDataFrame([(r.run_id,) for r in self._merges()], "run_id string")
+        merged = self.spark.createDataFrame([(r.run_id,) for r in self._merges("fact_sales")], "run_id string")
         committed = committed.unionByName(merged).distinct()
         return self.spark.read.parquet(self.path(table)).join(committed, "run_id", "left_semi")
 
@@ -107,12 +108,10 @@ class Warehouse:
     def _merge_path(self, table: str, run_id: str, part: str) -> str:
         return f"{self.path(table)}/_merges/{run_id}/{part}"
 
-    def _merges(self, table: str = "fact_sales") -> list:
+    def _merges(self, table: str) -> list:
         """The record of every merge into ``table``: a row per replaced file."""
-        try:
-            return self.spark.read.schema(MERGE_SCHEMA).json(self._merge_path(table, "*", "replaced")).collect()
-        except (AnalysisException, Py4JJavaError):  # a table without merges, maybe a single file
-            return []
+        path = self._merge_path(table, "*", "replaced")
+        return self._json(path, MERGE_SCHEMA).collect() if path_exists(self.spark, path) else []
 
     def replace_files(self, table: str, run_id: str, rows: DataFrame | None, files: list[str]) -> None:
         """Let ``rows`` take the place of ``files``, all at once: readers see
@@ -131,18 +130,19 @@ class Warehouse:
 
     def _log(self, entry: str) -> DataFrame:
         """That entry of every load; no rows when there is none."""
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self._log_path("*", entry))
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        path = self._log_path("*", entry)
+        if path_exists(self.spark, path):
+            return self._json(path, LOG_SCHEMA)
+        return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _json(self, path: str, schema) -> DataFrame:
+        return self.spark.read.schema(schema).json(path)
 
     def unfinished_mark(self, table: str) -> int | None:
         """The mark of the latest load of ``table`` if it has not committed."""
-        try:
-            runs = self.spark.read.schema(LOG_SCHEMA).json(self._log_path("*", "intent"))
-        except AnalysisException:
+        if not path_exists(self.spark, self._log_path("*", "intent")):
             return None
-        last = runs.filter(F.col("table_name") == table).orderBy(F.desc("recorded")).first()
+        last = self._log("intent").filter(F.col("table_name") == table).orderBy(F.desc("recorded")).first()
         return last.mark if last and self.unfinished_run(last.load_id) else None
 
     def record_intent(self, load_id: str, table: str, mark: int) -> str:
@@ -154,10 +154,8 @@ class Warehouse:
         return run_id
 
     def _log_entry(self, load_id: str, entry: str):
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self._log_path(load_id, entry)).first()
-        except AnalysisException:
-            return None
+        path = self._log_path(load_id, entry)
+        return self._json(path, LOG_SCHEMA).first() if path_exists(self.spark, path) else None
 
     def recorded_mark(self, load_id: str) -> int | None:
         row = self._log_entry(load_id, "intent")

@@ -9,12 +9,12 @@ micro-batch that a re-run replaces.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import load
 from salesmart.schema import FACT_SALES, warehouse_schema
+from salesmart.session import path_exists
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -156,7 +156,7 @@ def ingest_doctors(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         result = load.materialize(
-            load.doctor_dispositions(warehouse.read(table), batch).select(
+            load.dimension_dispositions(warehouse.read(table), batch).select(
                 *columns, "disposition", "reason"
             )
         )
@@ -178,11 +178,8 @@ def _record_start_files(warehouse: Warehouse, load_id: str, table: str) -> None:
     """Record, once per load, which files the dimension had at the start."""
     spark = warehouse.spark
     path = _start_files_path(warehouse, load_id)
-    try:
-        spark.read.json(path).schema
+    if path_exists(spark, path):
         return
-    except AnalysisException:
-        pass
     if warehouse.exists(table):
         files = spark.read.parquet(warehouse.path(table)).select(
             F.col("_metadata.file_path").alias("file")

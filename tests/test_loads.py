@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import load
 from salesmart.schema import DIM_DOCTOR, FACT_EXTRACT, FACT_SALES, WAREHOUSE
 from salesmart.sources.warehouse import Warehouse, copy_tables
+from salesmart.star import read_table
 
 
 def doctor(key, name="Dr A", specialty="Oncology"):
@@ -90,7 +91,7 @@ def test_doctor_quarantine_dispositions(spark, warehouse):
         ],
         DIM_DOCTOR,
     )
-    rows = load.load_doctor_batch(warehouse, batch, "l1").rows.collect()
+    rows = load.load_dimension_batch(warehouse, batch, "l1").rows.collect()
     assert [(r.doctor_key, r.disposition, r.reason) for r in rows] == [
         (3, "quarantined", "too_long"),
         (None, "quarantined", "null_key"),
@@ -102,7 +103,7 @@ def test_doctor_quarantine_dispositions(spark, warehouse):
     assert stored == {1: "Dr A", 3: "Dr Three"}
     quarantine = warehouse.spark.read.parquet(warehouse.path("dim_doctor_quarantine"))
     assert quarantine.count() == 2
-    rerun = load.load_doctor_batch(warehouse, batch, "l2")
+    rerun = load.load_dimension_batch(warehouse, batch, "l2")
     assert rerun.loaded == 0
 
 
@@ -212,7 +213,7 @@ def test_star_tables_declared_idempotently(spark, tmp_path):
     location = str(tmp_path / "catalog")
     catalog.create_star(spark, "salesmart_test", location)
     catalog.create_star(spark, "salesmart_test", location)
-    names = {r.tableName for r in spark.sql("SHOW TABLES IN salesmart_test").collect()}
+    names = {r.tableName for r in spark.sql("SHOW TABLES IN salesmart_test").collect() if not r.isTemporary}
     assert names == set(WAREHOUSE)
     for name, schema in WAREHOUSE.items():
         assert spark.table(f"salesmart_test.{name}").schema.simpleString() == schema.simpleString()
@@ -330,7 +331,7 @@ def test_facts_and_quarantine_appear_together(spark, warehouse, monkeypatch):
     load.load_fact_batch(warehouse, spark.createDataFrame([offered_fact(5)], FACT_EXTRACT), dims, "before")
 
     def seen():
-        facts = sorted(r.sale_id for r in warehouse.published().collect())
+        facts = sorted(r.sale_id for r in read_table(spark, warehouse.root, "fact_sales").collect())
         return facts, [r.sale_id for r in warehouse.quarantined("fact_quarantine").collect()]
 
     during, commit = [], Warehouse.record_commit
@@ -377,3 +378,36 @@ def test_full_etl_reports_an_unreadable_extract(spark, warehouse, tmp_path, text
     rows = {r.table_name: r for r in etl.etl_full_run(spark, warehouse.root, paths).collect()}
     assert [rows[t].status for t in etl.LOAD_ORDER] == ["loaded", "loaded", "failed"] + ["not_run"] * 3
     assert (rows["dim_doctor"].rows_read, rows["dim_doctor"].rows_loaded) == (1 if text else None, 0)
+
+
+def test_mark_follows_a_restored_table(spark, warehouse):
+    dims = small_star(spark, warehouse)
+    load.load_fact_batch(warehouse, spark.createDataFrame([offered_fact(9)], FACT_EXTRACT), dims, "a")
+    copy_tables(spark, {"fact_sales": dims["fact_sales"]}, warehouse)  # its largest id is 5 again
+    batch = spark.createDataFrame([offered_fact(7), offered_fact(9)], FACT_EXTRACT)
+    assert load.current_mark(warehouse) == 5
+    assert load.load_facts_incremental(warehouse, batch, dims).loaded == 2
+
+
+def test_load_audit_accounts_for_every_offered_row(spark, odd, tmp_path):
+    from salesmart.plans import etl
+    from salesmart.schema import STAR_TABLES
+
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    copy_tables(spark, {n: read_table(spark, odd, n) for n in STAR_TABLES}, warehouse)
+    before = {n: warehouse.read(n).count() for n in STAR_TABLES}
+    paths = {n: f"{odd}/{n}.parquet" for n in STAR_TABLES}
+    paths |= {"fact_sales": f"{odd}/fact_sales_batch.parquet", "dim_doctor": f"{odd}/dim_doctor_batch.parquet"}
+    undated = read_table(spark, odd, "dim_date").limit(2).withColumn("date", F.lit(None).cast("date"))
+    undated.withColumn("date_key", F.col("date_key") + 5000).write.parquet(f"{tmp_path}/dates.parquet")
+    paths["dim_date"] = f"{tmp_path}/dates.parquet"
+    first = {r.table_name: r for r in etl.load_audit(spark, warehouse.root, paths).collect()}
+    assert list(first) == list(etl.LOAD_ORDER)
+    for name, r in first.items():
+        assert r.rows_read == spark.read.parquet(paths[name]).count()
+        assert r.rows_read == r.rows_loaded + r.rows_skipped + r.rows_duplicate + r.rows_quarantined
+        assert r.rows_after == before[name] + r.rows_loaded == warehouse.read(name).count()
+    assert first["dim_date"].rows_quarantined == 2 and first["dim_doctor"].rows_loaded > 0
+    aside = warehouse.quarantined("dim_date_quarantine")
+    assert {r.reason for r in aside.collect()} == {"null_date"}
+    assert {r.rows_loaded for r in etl.load_audit(spark, warehouse.root, paths).collect()} == {0}

@@ -79,7 +79,7 @@ def test_merge_equals_a_dictionary_and_repeats_change_nothing(spark, sf0001, war
     assert (again.loaded, again.dispositions["replaced"], again.dispositions["added"]) == (0, 0, 0)
     assert stored(warehouse) == after
     assert warehouse.quarantined("fact_quarantine").count() == len(bad)
-    assert len({r.run_id for r in warehouse._merges()}) == 1
+    assert len({r.run_id for r in warehouse._merges("fact_sales")}) == 1
 
 
 def offered(spark, warehouse, changes):
@@ -134,7 +134,7 @@ def test_reports_see_a_merge_at_once_and_loads_go_on_after_it(spark, warehouse,
 def test_unfinished_loads_and_empty_batches(spark, warehouse):
     empty = spark.createDataFrame([], FACT_EXTRACT)
     done = merge.merge_facts(warehouse, empty, dims_of(warehouse))
-    assert (done.offered, done.loaded, warehouse._merges()) == (0, 0, [])
+    assert (done.offered, done.loaded, warehouse._merges("fact_sales")) == (0, 0, [])
     warehouse.record_intent("load", "fact_sales", 5)
     with pytest.raises(RuntimeError, match="not finished"):
         merge.merge_facts(warehouse, empty, dims_of(warehouse))

@@ -137,7 +137,7 @@ def test_streamed_doctor_ingest_matches_batch_load(spark, odd, tmp_path):
     src = str(tmp_path / "src")
     split_into_parts(odd, "dim_doctor_batch", src, 3)
     batch_loaded = fresh(spark, odd, str(tmp_path / "batch"))
-    loaded = load.load_doctor_batch(batch_loaded, read_table(spark, odd, "dim_doctor_batch"), "b").rows
+    loaded = load.load_dimension_batch(batch_loaded, read_table(spark, odd, "dim_doctor_batch"), "b").rows
     expected = sorted_rows(loaded.filter(F.col("disposition") == "loaded").select(*DIM_DOCTOR.names))
     warehouse = fresh(spark, odd, str(tmp_path / "stream"))
     stream = streams.extract_stream(spark, src, "dim_doctor_batch", DIM_DOCTOR, 1)
