@@ -139,14 +139,25 @@ def low_penetration_products(
     )
 
 
-def _ordered_names(rows: DataFrame, order: list, name_col: str) -> DataFrame:
-    """One row: the names of ``rows`` joined with ', ' in ``order``, and the
-    row count. Used on rule outputs of bounded size."""
+def _ordered_names(rows: DataFrame, order: list, name_col: str, at_most: int) -> DataFrame:
+    """One row: the number of ``rows``, and the names of the first ``at_most``
+    in ``order``. Only those leave their tasks."""
     keyed = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)], F.col(name_col).alias("name"))
-    return rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.transform(F.sort_array(F.collect_list(keyed)), lambda x: x["name"]).alias("names"),
-    )
+    first = rows.select(keyed.alias("row")).orderBy("row").limit(at_most)
+    names = first.agg(F.transform(F.sort_array(F.collect_list("row")), lambda x: x["name"]).alias("names"))
+    return rows.agg(F.count(F.lit(1)).alias("n")).crossJoin(F.broadcast(names))
+
+
+def _best_first() -> list:
+    """Sorts the few products of the report like :func:`low_penetration_products`."""
+    return [
+        F.col("total_revenue").isNotNull().alias("k0"),
+        (-F.col("total_revenue")).alias("k1"),
+        F.col("product_name").isNull().alias("k2"),
+        F.col("product_name").alias("k3"),
+        F.col("category").isNull().alias("k4"),
+        F.col("category").alias("k5"),
+    ]
 
 
 def insights_report(
@@ -163,6 +174,7 @@ def insights_report(
         underperforming,
         [F.col("total_revenue").cast("double"), F.col("territory_name")],
         "territory_name",
+        max_named,
     ).filter(F.col("n") > 0)
     territory_row = territory.select(
         F.lit("Territory Optimization").alias("category"),
@@ -172,7 +184,7 @@ def insights_report(
         ).alias("finding"),
         F.format_string(
             "Assign top-performing reps to %s",
-            F.array_join(F.slice(F.col("names"), 1, max_named), ", "),
+            F.array_join("names", ", "),
         ).alias("recommendation"),
         F.lit(EXPECTED_IMPACT["Territory Optimization"]).alias("expected_impact"),
     )
@@ -193,17 +205,12 @@ def insights_report(
         ).alias("recommendation"),
         F.lit(EXPECTED_IMPACT["Marketing ROI"]).alias("expected_impact"),
     )
-    ranked = low_products.withColumn(
-        "_pos",
-        F.row_number().over(
-            W.orderBy(
-                F.col("total_revenue").desc_nulls_first(),
-                F.col("product_name").asc_nulls_last(),
-                F.col("category").asc_nulls_last(),
-            )
-        ),
+    products = low_products.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.transform(
+            F.sort_array(F.collect_list(F.struct(*_best_first(), F.col("product_name").alias("name")))), lambda x: x["name"]
+        ).alias("names"),
     )
-    products = _ordered_names(ranked, [F.col("_pos")], "product_name")
     product_row = products.select(
         F.lit("Product Growth").alias("category"),
         F.format_string(

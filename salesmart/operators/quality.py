@@ -44,27 +44,24 @@ def orphan_facts(facts: dict[str, DataFrame], dims: dict[str, DataFrame]) -> Dat
     """Fact rows whose non-NULL foreign key has no row in its dimension, one
     row per fact row and offending column.
 
-    Each check reads two columns of the facts and anti-joins them with the
-    dimension's keys; Spark broadcasts the small fixed dimensions and
-    shuffles the ones that grow, splitting skewed keys at run time.
+    Each fact table is read once and joined with the keys of all dimensions;
+    Spark broadcasts those of a checked size and shuffles the ones that grow,
+    splitting skewed keys at run time.
     """
     frames = []
     for source, fact in facts.items():
-        for column, dim_name in FOREIGN_KEYS.items():
-            keys = dims[dim_name].select(F.col(PRIMARY_KEY[dim_name]).alias(column))
-            missing = (
-                fact.select("sale_id", column)
-                .filter(F.col(column).isNotNull())
-                .join(keys.filter(F.col(column).isNotNull()), column, "left_anti")
-            )
-            frames.append(
-                missing.select(
-                    F.lit(source).alias("source_table"),
-                    F.col("sale_id").cast("bigint").alias("sale_id"),
-                    F.lit(column).alias("key_column"),
-                    F.col(column).cast("bigint").alias("key_value"),
-                )
+        flagged, checks = _orphan_flags(fact.select("sale_id", *FOREIGN_KEYS), dims)
+        orphans = [
+            F.when(orphan, F.struct(F.lit(column).alias("key_column"), F.col(column).cast("bigint").alias("key_value")))
+            for column, _, orphan in checks
+        ]
+        frames.append(
+            flagged.select(
+                F.lit(source).alias("source_table"),
+                F.col("sale_id").cast("bigint").alias("sale_id"),
+                F.inline(F.array_compact(F.array(*orphans))),
             )
+        )
     return _union(frames)
 
 
