@@ -8,15 +8,17 @@ never part of an article go even when their text is unique, and text inside
 an ``article`` element stays even when another page repeats it. A copy of the
 page says nothing about its site, so the nearest different pages count.
 
-Pages are range-partitioned on the URL, so a site with a third of all pages
-spreads over many tasks. Each partition is lent the nearest pages beyond its
+Pages are parsed where they are read, and only their lines are shuffled, once.
+Parsing twice, first for a small index of URLs, costs less than storing the
+lines. Pages are dealt to parts by ranges of the URL, so a site with a third of all
+pages spreads over many tasks. Each part is lent the nearest pages beyond its
 edges, so results do not depend on where the edges lie.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -24,6 +26,7 @@ from html.parser import HTMLParser
 from itertools import groupby
 from os.path import commonprefix
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -31,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.ordering import materialize
+from salesmart.llm.columns import bring_back
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset(
@@ -40,8 +44,8 @@ BLOCKS = frozenset(
 )
 #: Elements that are never part of an article.
 NEVER = frozenset(
-    "aside button dialog footer form head iframe menu nav noscript object script search select "
-    "style svg template textarea".split()
+    "aside button dialog footer head iframe label legend menu nav noscript object script search "
+    "select style svg template textarea".split()
 )
 #: Words in a class, id or role that mark the same.
 MARKS = frozenset(
@@ -50,28 +54,60 @@ MARKS = frozenset(
     "navigation newsletter notice notices pagination popup promo related respond search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: A name that starts with one of these tells how a page is laid out, as in ``no-sidebar``.
+LAYOUT = frozenset("has no not with without".split())
 #: Elements that an opening tag of the same kind closes when it was left open.
 REOPENED = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "body": {"head"}}
 
 
+class _Doubtful:
+    """An element that looks like a part beside the article: a header, a form,
+    or one whose names say so. What it holds may speak for it."""
+
+    def __init__(self, tag: str, marked: bool) -> None:
+        self.tag, self.marked, self.size = tag, marked, 0
+        self.holds: set[str] = set()
+
+    def stays(self, size: int) -> bool:
+        """Whether it belongs to a page with ``size`` characters of text."""
+        if self.tag == "header":  # of the article if it has the headline, of the site if it has the menu
+            return "nav" not in self.holds and not self.holds.isdisjoint(("h1", "h2"))
+        if self.tag == "form" and not self.marked:  # some sites put a form around the whole page
+            return 2 * self.size > size
+        return not self.holds.isdisjoint(("main", "h1"))
+
+
+def _marked(names: list[str], whole: bool) -> bool:
+    """Whether a class, id or role names a part beside the article."""
+    if whole:
+        return not MARKS.isdisjoint(names)
+    words = [re.split(r"[^a-z]+", name) for name in names]
+    return any(w[0] not in LAYOUT and not MARKS.isdisjoint(w) for w in words)
+
+
 class _Lines(HTMLParser):
-    """Collects the blocks of a page as (text, inside an article)."""
+    """Collects the blocks of a page as (text, inside an article, the doubtful
+    elements around it)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, bool, bool]] = []  # tag, dropped, inside main text, inside an article
-        self.lines: list[tuple[str, bool]] = []
+        # tag, dropped, inside main text, inside an article, doubtful elements around
+        self.stack: list[tuple[str, bool, bool, bool, tuple[_Doubtful, ...]]] = []
+        self.lines: list[tuple[str, bool, tuple[_Doubtful, ...]]] = []
         self.parts: list[str] = []
-        self.dropped = self.main = self.article = False
+        self._settle()
 
     def flush(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.lines.append((text, self.article))
+                self.lines.append((text, self.article, self.around))
+                for element in self.around:
+                    element.size += len(text)
             self.parts = []
 
     def _settle(self) -> None:
-        _, self.dropped, self.main, self.article = self.stack[-1] if self.stack else ("", False, False, False)
+        top = self.stack[-1] if self.stack else ("", False, False, False, ())
+        _, self.dropped, self.main, self.article, self.around = top
 
     def _pop(self, tags: set[str]) -> None:
         for i in range(len(self.stack) - 1, -1, -1):
@@ -90,13 +126,15 @@ class _Lines(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        root = tag in ("article", "main", "body", "html")
-        names = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role")).lower()
-        marked = not MARKS.isdisjoint(names.split() if root else re.split(r"[^a-z]+", names))
-        # The header of an article holds its headline; any other is the site's.
-        drop = tag in NEVER or (tag == "header" and not self.main) or (marked and tag not in ("body", "html"))
-        inside = self.main or tag in ("article", "main") or "role" in dict(attributes) and "main" in names.split()
-        self.stack.append((tag, self.dropped or drop, inside, self.article or tag == "article"))
+        for element in self.around:
+            element.holds.add(tag)
+        names = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role")).lower().split()
+        marked = tag not in ("body", "html") and _marked(names, whole=tag in ("article", "main"))
+        around = self.around
+        if marked or tag == "form" or (tag == "header" and not self.main):
+            around = (*around, _Doubtful(tag, marked))
+        inside = self.main or tag in ("article", "main") or "role" in dict(attributes) and "main" in names
+        self.stack.append((tag, self.dropped or tag in NEVER, inside, self.article or tag == "article", around))
         self._settle()
 
     def handle_endtag(self, tag: str) -> None:
@@ -116,7 +154,8 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
     parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.lines
+    size = sum(len(text) for text, _, _ in parser.lines)
+    return [(t, article) for t, article, around in parser.lines if all(element.stays(size) for element in around)]
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
@@ -183,69 +222,109 @@ def _lend(edges: list[tuple[int, str, str, int]]) -> list[tuple[int, str, int, i
     return lent
 
 
+#: Pages in the order of their URLs. Equal keys stand for equal pages.
+ORDER = ["host", "path", "id", "kind"]
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each page instead of its html, and their digest as its ``kind``."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, 500):
+            batch = whole.slice(start, 500)
+            lines = [page_lines(html.as_py() or "") for html in batch.column("html")]
+            digests = (blake2b(repr(x).encode("utf-8", "surrogatepass"), digest_size=8).digest() for x in lines)
+            added = {
+                "kind": pa.array([int.from_bytes(d, "big", signed=True) for d in digests], pa.int64()),
+                "texts": pa.array([[t for t, _ in x] for x in lines], pa.list_(pa.string())),
+                "inside": pa.array([[a for _, a in x] for x in lines], pa.list_(pa.bool_())),
+            }
+            names = [name for name in batch.schema.names if name != "html"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *added.values()], [*names, *added])
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``kind``, ``texts`` and ``inside`` instead of ``html``."""
+    schema = T.StructType([f for f in pages.schema.fields if f.name != "html"]).add("kind", "long")
+    schema = schema.add("texts", T.ArrayType(T.StringType())).add("inside", T.ArrayType(T.BooleanType()))
+    return pages.mapInArrow(_parse, schema)
+
+
+def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first and last page of a sorted partition, and the nearest page of
+    the same host to each that is no copy of it."""
+    edges: dict[str, dict] = {}
+    for batch in batches:
+        for page in batch.to_pylist():
+            first, last = edges.setdefault("first", page), edges.get("last", page)
+            if page["host"] == first["host"] and page["kind"] != first["kind"]:
+                edges.setdefault("second", page)
+            if page["host"] != last["host"]:
+                edges.pop("before last", None)
+            elif page["kind"] != last["kind"]:
+                edges["before last"] = last
+            edges["last"] = page
+        types = batch.schema
+    if edges:
+        found = pa.RecordBatch.from_pylist(list(edges.values()), types)
+        part = pa.array([TaskContext.get().partitionId()] * len(edges), pa.int32())
+        yield pa.RecordBatch.from_arrays([part, pa.array(list(edges)), *found.columns], ["part", "edge", *ORDER])
+
+
+def _key(page: tuple) -> tuple:
+    """Sorts like Spark, NULL first."""
+    return tuple((value is not None, value) for value in page)
+
+
 def extract_articles(pages: DataFrame) -> DataFrame:
     """The pages with ``text``: the article's blocks joined by two line feeds,
     white space inside a block folded to one space, empty if there is none.
 
     NULL html is empty. Pages without a host, or alone on theirs, are judged
-    by their markup only. ``html`` is left out, a ``text`` column replaced.
+    by their markup only. ``html`` is left out, a ``text`` column replaced;
+    other columns stay, whatever their names. Repeated rows are copies of one
+    page and give the same text; an empty table gives an empty result. A task
+    holds one page at a time and the lines of its neighbours.
     """
-    own = pages.drop("text", "_host", "_path")
+    spark = pages.sparkSession
+    given = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("html", "text")])
     rest = F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://(.*)$", 1)
-    placed = own.withColumn("_host", F.lower(F.regexp_extract(rest, r"^[^/?#]*", 0))).withColumn(
-        "_path", F.regexp_extract(rest, r"(?s)^[^/?#]*(.*)$", 1)
+    placed = pages.select(
+        given.alias("given"),
+        F.lower(F.regexp_extract(rest, r"^[^/?#]*", 0)).alias("host"),
+        F.regexp_extract(rest, r"(?s)^[^/?#]*(.*)$", 1).alias("path"),
+        (F.col("page_id") if "page_id" in pages.columns else F.lit(None).cast("long")).alias("id"),
+        "html",
     )
-    order = ["_host", "_path", *(c for c in ("page_id",) if c in own.columns)]
-    kept = [f for f in own.schema.fields if f.name != "html"]
-    schema = T.StructType([*kept, T.StructField("text", T.StringType())])
-    names, html, width = schema.names, own.columns.index("html"), len(kept)
-    at = [own.columns.index(f.name) for f in kept]
-    extra = T._parse_datatype_string(
-        "_host string, _path string, _kind long, _part int, _place long, _edge string, "
-        "_texts array<string>, _inside array<boolean>"
+    parsed = _parsed(placed)
+
+    # Small parts, as several of them may meet in one task.
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    index = materialize(parsed.select(*ORDER))
+    keys = index.schema
+    found = T.StructType().add("part", "integer").add("edge", "string")
+    index = index.repartitionByRange(parts, *ORDER).sortWithinPartitions(*ORDER)
+    edges = [tuple(r) for r in index.mapInArrow(_edges, T.StructType([*found.fields, *keys.fields])).collect()]
+    firsts = sorted((_key(page), part) for part, edge, *page in edges if edge == "first")
+    starts, numbers = [key for key, _ in firsts], [part for _, part in firsts]
+
+    @F.pandas_udf("int")
+    def part_of(host: pd.Series, path: pd.Series, page: pd.Series, missing: pd.Series, kind: pd.Series) -> pd.Series:
+        ids = (None if gone else i for i, gone in zip(page, missing))
+        return pd.Series([numbers[bisect_right(starts, _key(k)) - 1] for k in zip(host, path, ids, kind)], dtype="int32")
+
+    where = {(part, edge): page for part, edge, *page in edges}
+    lent = [(to, at, *where[part, edge]) for part, edge, to, at in _lend([(p, e, k[0], k[3]) for (p, e), k in where.items()])]
+    lent = spark.createDataFrame(lent, T.StructType([*T.StructType().add("part", "integer").add("place", "long").fields, *keys.fields]))
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"l.{c}")) for c in ORDER[:3]]
+    lent = placed.alias("p").join(F.broadcast(lent).alias("l"), same).select("part", "place", F.col("l.kind").alias("lent"), "p.*")
+    lent = _parsed(lent).filter("kind = lent").drop("lent").dropDuplicates(["part", "place"])
+    known = F.coalesce("id", F.lit(0).cast(keys["id"].dataType))
+    own = parsed.select(
+        part_of("host", "path", known, F.isnull("id"), "kind").alias("part"), F.lit(None).cast("long").alias("place"), "*"
     )
-    parsed = T.StructType([*[T.StructField(f.name, f.dataType) for f in kept], *extra.fields])
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The lines of each page, and once more those at the partition's edges."""
-        part, place, edges, types = TaskContext.get().partitionId(), 0, {}, []
-
-        def record(columns: list[pa.Array], found: list[tuple], edge: list[str | None]) -> pa.RecordBatch:
-            host, path, kind, lines = zip(*found)
-            n = len(found)
-            more = [
-                pa.array(host, pa.string()),
-                pa.array(path, pa.string()),
-                pa.array(kind, pa.int64()),
-                pa.array([part] * n, pa.int32()),
-                pa.array(range(place, place + n), pa.int64()),
-                pa.array(edge, pa.string()),
-                pa.array([[t for t, _ in x] for x in lines], pa.list_(pa.string())),
-                pa.array([[a for _, a in x] for x in lines], pa.list_(pa.bool_())),
-            ]
-            return pa.RecordBatch.from_arrays([*columns, *more], parsed.names)
-
-        for whole in batches:
-            types = [whole.column(i).type for i in at]
-            for start in range(0, whole.num_rows, 500):
-                batch, found = whole.slice(start, 500), []
-                for source, host, path in zip(*(batch.column(i) for i in (html, batch.num_columns - 2, batch.num_columns - 1))):
-                    lines = page_lines(source.as_py() or "")
-                    digest = blake2b(repr(lines).encode("utf-8", "surrogatepass"), digest_size=8).digest()
-                    page = (host.as_py(), path.as_py(), int.from_bytes(digest, "big", signed=True), lines)
-                    found.append(page)
-                    first, last = edges.setdefault("first", page), edges.get("last", page)
-                    if page[0] == first[0] and page[2] != first[2]:
-                        edges.setdefault("second", page)
-                    if page[0] != last[0]:
-                        edges.pop("before last", None)
-                    elif page[2] != last[2]:
-                        edges["before last"] = last
-                    edges["last"] = page
-                yield record([batch.column(i) for i in at], found, [None] * len(found))
-                place += len(found)
-        if edges:
-            yield record([pa.nulls(len(edges), t) for t in types], list(edges.values()), list(edges))
+    shared = own.unionByName(lent).withColumn("at", F.coalesce("place", F.lit(0)))
+    columns = ["given", "place", "part", "host", "kind", "path", "texts", "inside"]
+    schema = T.StructType([placed.schema["given"], T.StructField("text", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: deque[pa.RecordBatch] = deque()
@@ -253,9 +332,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
         def pages() -> Iterator[tuple]:
             for batch in batches:
-                waiting.append(batch.select([*range(width), width + 5]))
-                columns = [batch.column(width + i) for i in (3, 0, 2, 1, 6, 7)]
-                for part, host, kind, path, found, inside in zip(*columns):
+                waiting.append(batch.select(["given", "place"]))
+                for part, host, kind, path, found, inside in zip(*map(batch.column, columns[2:])):
                     yield (part.as_py(), host.as_py(), kind.as_py()), path.as_py(), found, inside
 
         def copies() -> Iterator[tuple]:
@@ -280,23 +358,13 @@ def extract_articles(pages: DataFrame) -> DataFrame:
                 while waiting and len(texts) >= waiting[0].num_rows:
                     batch = waiting.popleft()
                     n = batch.num_rows
-                    whole = [*batch.columns[:width], pa.array(texts[:n], pa.string())]
-                    yield pa.RecordBatch.from_arrays(whole, names).filter(batch.column(width).is_null())
+                    whole = [batch.column("given"), pa.array(texts[:n], pa.string())]
+                    yield pa.RecordBatch.from_arrays(whole, schema.names).filter(batch.column("place").is_null())
                     texts = texts[n:]
             before, same = same, after
 
-    stored = materialize(placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(parse, parsed))
-    edges = stored.filter("_edge is not null")
-    lent = _lend([tuple(r) for r in edges.select("_part", "_edge", "_host", "_kind").collect()])
-    lent = pages.sparkSession.createDataFrame(lent, "_part int, _edge string, _to int, _at long")
-    lent = edges.join(F.broadcast(lent), ["_part", "_edge"]).withColumns({"_part": F.col("_to"), "_place": F.col("_at")})
-    return (
-        stored.filter("_edge is null")
-        .unionByName(lent.select(*parsed.names))
-        .repartition("_part")
-        .sortWithinPartitions("_part", "_place")
-        .mapInArrow(run, schema)
-    )
+    dealt = shared.repartition(parts, "part").sortWithinPartitions("part", "at", *ORDER)
+    return bring_back(dealt.select(*columns).mapInArrow(run, schema), "text")
 
 
 def _with_end(rows: Iterator[tuple]) -> Iterator[tuple | None]:
