@@ -7,7 +7,9 @@ its nearest sample vectors; isotropic data thus gets a wider search than
 clustered data. The vectors in those leaves are scored exactly.
 
 Equal vectors are filed once, so a vector that a third of all rows share
-weighs no more than any other.
+weighs no more than any other. A task passes on only the best it has found for
+each query, in one row, so what is shuffled and merged grows with the queries
+and not with the pairs that were scored.
 """
 
 from __future__ import annotations
@@ -91,6 +93,21 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return v.filter(F.size("v") == (usual["n"] if usual else 0))
 
 
+#: Scored pairs that a task holds before it drops those that are not among the best.
+HELD_PAIRS = 1_000_000
+
+
+def _best(pairs: np.ndarray, k: int) -> np.ndarray:
+    """Of each query's pairs (``query``, ``key``, ``score``) the ``k`` with the
+    highest scores, more if several share the last, each pair once."""
+    pairs = pairs[np.lexsort((pairs["key"], -pairs["score"], pairs["query"]))]
+    again = (pairs["query"][1:] == pairs["query"][:-1]) & (pairs["key"][1:] == pairs["key"][:-1])
+    pairs = pairs[np.concatenate([[True], ~again])[: len(pairs)]]
+    _, starts, counts = np.unique(pairs["query"], return_index=True, return_counts=True)
+    least = pairs["score"][starts + np.minimum(counts, k) - 1]
+    return pairs[pairs["score"] >= np.repeat(least, counts)]
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     flat = np.asarray(column.flatten(), np.float64)
     return flat.reshape(len(column), -1) if len(column) else flat.reshape(0, 1)
@@ -171,7 +188,7 @@ def nearest_neighbours(
                 tree, leaf = np.array(seen, np.int64).reshape(-1, 2).T
                 yield batch_of(tree, leaf, batch, np.array(at, np.int64), pa.array(least, pa.float64()))
 
-    def score(there: tuple[np.ndarray, np.ndarray], asking: tuple) -> Iterator[pa.RecordBatch]:
+    def score(there: tuple[np.ndarray, np.ndarray], asking: tuple) -> Iterator[np.ndarray]:
         keys, candidates = there
         for start in range(0, len(asking[0]), 500):
             own, queries, least = (x[start : start + 500] for x in asking)
@@ -181,15 +198,38 @@ def nearest_neighbours(
                 least = np.maximum(least, best)
             q, c = np.nonzero(scores >= least[:, None])
             exact = (queries[q] * candidates[c]).sum(axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own[q]), pa.array(keys[c]), pa.array(exact)], ["query", "key", "score"]
-            )
+            pairs = np.empty(len(q), [("query", np.int64), ("key", np.int64), ("score", np.float64)])
+            pairs["query"], pairs["key"], pairs["score"] = own[q], keys[c], exact
+            yield pairs
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best of each query in the leaves of this task, a row per query."""
+        found, size = [], 0
+
+        def rows() -> pa.RecordBatch:
+            best = _best(np.concatenate(found), k + 1)
+            queries, starts = np.unique(best["query"], return_index=True)
+            pairs = pa.StructArray.from_arrays([pa.array(best["score"]), pa.array(best["key"])], ["score", "key"])
+            lists = pa.ListArray.from_arrays(pa.array([*starts, len(best)], pa.int32()), pairs)
+            return pa.RecordBatch.from_arrays([pa.array(queries), lists], ["query", "found"])
+
+        for pairs in scored_pairs(batches):
+            found.append(pairs)
+            size += len(pairs)
+            if size > HELD_PAIRS:
+                found = [_best(np.concatenate(found), k + 1)]
+                size = len(found[0])
+                if size > HELD_PAIRS // 2:
+                    yield rows()
+                    found, size = [], 0
+        if size:
+            yield rows()
+
+    def scored_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         held: list[tuple] = []
         last = None
 
-        def flush() -> Iterator[pa.RecordBatch]:
+        def flush() -> Iterator[np.ndarray]:
             keys, v, least = (np.concatenate(x) for x in zip(*held))
             asks = ~np.isnan(least)
             yield from score((keys[~asks], v[~asks]), (keys[asks], v[asks], least[asks]))
@@ -214,10 +254,12 @@ def nearest_neighbours(
         filed.unionByName(searched)
         .repartition("tree", "leaf")
         .sortWithinPartitions("tree", "leaf")
-        .mapInArrow(rank, "query long, key long, score double")
-        .groupBy("query", "key")
-        .agg(F.max("score").alias("score"))
+        .mapInArrow(rank, "query long, found array<struct<score: double, key: long>>")
+        .groupBy("query")
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))), asc=False).alias("found"))
     )
+    least = F.get("found", F.least(F.size("found"), F.lit(k + 1)) - 1)["score"]
+    scored = scored.select("query", F.inline(F.filter("found", lambda pair: pair["score"] >= least)))
     order = W.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     best = (
         scored.join(ids.drop("place"), "key")
