@@ -34,13 +34,3 @@ def per_thousand(amount: str | Column, population: str | Column) -> Column:
 def growth_percent(current: str | Column, previous: str | Column) -> Column:
     """(current - previous) / previous x 100; NULL when previous is 0 or NULL."""
     return ratio(col(current) - col(previous), previous) * F.lit(100.0)
-
-
-def round_half_up(c: str | Column, scale: int = 2) -> Column:
-    """Round to ``scale`` places, ties away from zero."""
-    return F.round(col(c), scale)
-
-
-def round_half_even(c: str | Column, scale: int = 2) -> Column:
-    """Round to ``scale`` places, ties to the even digit."""
-    return F.bround(col(c), scale)

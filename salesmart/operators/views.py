@@ -113,11 +113,16 @@ def territory_analysis(
         F.col("territory_key").isNotNull() & F.col("date_key").isNotNull()
     ).select("territory_key", "date_key", "doctor_key", "revenue", "quantity_sold")
     dated = sales.join(date.select("date_key", "year", "quarter"), "date_key")
-    per_territory = dated.groupBy("territory_key").agg(
+    # Few rows per doctor and quarter are left for the two distinct counts, which triple what they read.
+    visits = dated.groupBy("territory_key", "doctor_key", "year", "quarter").agg(
+        F.sum("revenue").alias("revenue"), F.count("revenue").alias("sales"), F.sum("quantity_sold").alias("units")
+    )
+    money = visits.schema["revenue"].dataType
+    per_territory = visits.groupBy("territory_key").agg(
         F.countDistinct("doctor_key").alias("doctors_covered"),
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("quantity_sold").cast("bigint").alias("total_units"),
-        mean("revenue").alias("avg_sale_value"),
+        F.sum("revenue").cast(money).alias("total_revenue"),
+        F.sum("units").cast("bigint").alias("total_units"),
+        ratio(F.sum("revenue"), F.sum("sales")).alias("avg_sale_value"),
         F.countDistinct("year", "quarter").alias("quarters_active"),
     )
     rows = territory.select(

@@ -51,6 +51,13 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
     return _rows(Star.read(spark, folder))
 
 
+def one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """The complete model rows with a 0/1 column per region, market potential,
+    category and tier in place of the four texts."""
+    rows = materialize(_rows(Star.read(spark, folder)))
+    return fx.one_hot(rows, fx.Vocabulary.fit(rows))
+
+
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     rows = _rows(Star.read(spark, folder))
     vocabulary = fx.Vocabulary.fit(rows)

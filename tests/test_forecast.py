@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.ml import features as fx
-from salesmart.ml import forecast
+from salesmart.ml import forecast, forest
 from salesmart.plans import forecasting
 
 ROWS = "year int, quarter int, month int, region string, market_potential string, category string, performance_tier string, total_revenue decimal(22,2)"
@@ -74,3 +74,31 @@ def test_withheld_quarters_beat_the_mean(spark, sf001):
     tested = forecasting.forecast_backtest(spark, sf001, least_quarters=7).collect()
     assert [(r.year, r.quarter) for r in tested] == [(2024, 4)]
     assert tested[0].mae < 0.7 * tested[0].baseline_mae
+
+
+def test_one_hot_marks_each_row_once_per_category(spark, sf0001):
+    rows = forecasting.drop_incomplete(spark, sf0001)
+    encoded = forecasting.one_hot(spark, sf0001)
+    kept = [c for c in rows.columns if c not in fx.CATEGORICAL]
+    assert encoded.columns[: len(kept)] == kept and encoded.count() == rows.count()
+    for column in fx.CATEGORICAL:
+        counts = dict(rows.groupBy(column).count().collect())
+        marks = [f"{column}_{value}" for value in sorted(counts)]
+        assert [c for c in encoded.columns if c.startswith(f"{column}_")] == marks
+        sums = encoded.agg(*[F.sum(m) for m in marks]).first()
+        assert list(sums) == [counts[value] for value in sorted(counts)]
+        assert encoded.filter(sum(F.col(m) for m in marks) != 1).isEmpty()
+
+
+def test_training_saves_a_model_that_scores_alike(spark, sf0001, tmp_path):
+    result = forecasting.demand_forecast_training(spark, sf0001, str(tmp_path)).first()
+    assert spark.read.parquet(f"{tmp_path}/metrics").first() == result
+    split = forecasting.ordered_split(spark, sf0001).groupBy("split").count()
+    assert dict(split.collect()) == {"train": result.train_rows, "test": result.test_rows}
+    top = spark.read.parquet(f"{tmp_path}/top_features").collect()
+    assert len(top) == 10 and [r.importance for r in top] == sorted((r.importance for r in top), reverse=True)
+    saved = forest.Forecaster.load(spark, f"{tmp_path}/model")
+    assert len(saved.features) == result.num_features
+    rows = fx.ordered_split(forecasting.drop_incomplete(spark, sf0001)).filter("split = 'test'").drop("split")
+    again = forest.regression_metrics(saved.predict(rows)).first()
+    assert again.n_rows == result.test_rows and abs(again.mae - result.mae) < 1e-6 * result.mae
