@@ -117,7 +117,11 @@ def ingest_facts(
     stream = stream if load.ORDER in stream.columns else load.with_stored_order(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = warehouse.read("fact_sales").filter(F.col("sale_id") > F.lit(mark))
+        # Only ids that this micro-batch offers can matter, so only their range is read.
+        first, last = batch.agg(F.min("sale_id"), F.max("sale_id")).first()
+        stored = warehouse.read("fact_sales").filter(
+            (F.col("sale_id") > F.lit(mark)) & F.col("sale_id").between(first, last)
+        )
         result = load.materialize(fact_batch_rows(batch, stored, dims, mark))
         columns = [c for c in result.columns if c not in ("disposition", "reason", load.ORDER)]
         quarantined = result.filter(F.col("disposition") == "quarantined").select(*columns, "reason")
