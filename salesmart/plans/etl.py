@@ -8,6 +8,7 @@ setting bad rows aside with a reason.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.operators import load, merge
+from salesmart.operators import history, load, merge
 from salesmart.schema import FACT_EXTRACT, FOREIGN_KEYS, warehouse_schema
 from salesmart.sources.csv import CsvHeaderMismatch, read_csv
 from salesmart.sources.warehouse import Warehouse
@@ -179,3 +180,14 @@ def fact_corrections_merge(spark: SparkSession, warehouse_root: str, extract: st
     result = merge.merge_facts(warehouse, read_extract(spark, extract, "fact_sales"), dimensions(warehouse))
     logging.getLogger(__name__).info("merged %s: %s", extract, result.dispositions)
     return result.rows
+
+
+def doctor_history(
+    spark: SparkSession, warehouse_root: str, extract: str, load_date: dt.date | None = None
+) -> DataFrame:
+    """Take a doctor extract into the history of doctors; returns all versions.
+    It takes effect on ``load_date``, by default the day after the calendar ends."""
+    warehouse = Warehouse(spark, warehouse_root)
+    load_date = load_date or warehouse.read("dim_date").agg(F.date_add(F.max("date"), 1)).first()[0]
+    offered = read_extract(spark, extract, "dim_doctor")
+    return history.record_doctors(warehouse, offered, load_date, load_id_for(extract, history.TABLE))
