@@ -5,8 +5,9 @@ tasks count the grams of their own rows with sorted arrays; Spark adds the
 counts up. Lower orders are derived from the four-character grams.
 
 Every gram counts, so models grow with their text and stay distributed
-tables. Texts are scored in blocks of some million characters: the distinct
-grams of a block are joined with the models and meet its texts in one task.
+tables. Tasks score texts where they read them, with a table of the most
+frequent grams; only the other grams of a text are joined with the models.
+Texts are neither stored nor shuffled for that.
 """
 
 from __future__ import annotations
@@ -16,18 +17,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesmart.functions.ordering import materialize
 
 ORDER = 4
 BITS = 16
-#: Characters whose distinct grams are looked up together.
-BLOCK = 8_000_000
+#: Numbers in the table of frequent grams, which has one per gram and label.
+TABLE = 8_000_000
 
 #: One bit per code point: whether it is a letter.
 LETTERS = np.packbits(np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000))
@@ -144,85 +143,80 @@ class GramModels:
             found = asked.select("gram", F.array(*p).alias("p"))
         return found
 
-    def judge(
-        self,
-        rows: DataFrame,
-        column: str,
-        read: Callable[[str | None], np.ndarray],
-        results: list[T.StructField],
-        decide: Callable[[list[np.ndarray], Callable[[np.ndarray], np.ndarray]], list[pa.Array]],
+    def _frequent(self) -> tuple[np.ndarray, np.ndarray]:
+        """The most frequent grams that fit :data:`TABLE`, and the logarithms of
+        their probabilities, one row per label. A last column of zeros is for
+        any other gram."""
+        # Eight steps for every doubling of the count: few rows, however many grams.
+        step = F.floor(F.log2(F.sum("n")) * 8).alias("step")
+        counted = self.levels[-1].groupBy("gram").agg(step)
+        least, room = None, TABLE // len(self.labels)
+        for row in counted.groupBy("step").agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
+            room -= row["n"]
+            if room < 0:
+                break
+            least = row["step"]
+        table = self.probabilities(materialize(counted.filter(F.col("step") >= F.lit(least)).select("gram"))).toArrow()
+        logs = np.zeros((len(self.labels), table.num_rows + 1))
+        p = [chunk.flatten().to_numpy() for chunk in table["p"].chunks]
+        logs[:, :-1] = np.log(np.concatenate([np.empty(0), *p])).reshape(-1, len(self.labels)).T
+        return table["gram"].to_numpy(), logs
+
+    def with_likelihoods(
+        self, rows: DataFrame, column: str, read: Callable[[str | None], np.ndarray]
     ) -> DataFrame:
-        """The rows with ``results``, which ``decide`` works out from the grams
-        that ``read`` finds in each text and a function that gives the natural
-        logarithms of their probabilities, one column per label."""
-        place, width, labels = rows.columns.index(column), len(rows.columns), len(self.labels)
-        own = [T.StructField(f.name, f.dataType) for f in rows.schema.fields]
-        stored = T.StructType([*own, T.StructField("_block", T.LongType()), T.StructField("_gram", T.LongType())])
-        schema = T.StructType([*rows.schema.fields, *results])
-
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Rows with the number of their block, and rows with its distinct grams."""
-            block, size, held, types = TaskContext.get().partitionId() << 32, 0, [], []
-
-            def distinct() -> pa.RecordBatch:
-                gram = np.unique(np.concatenate(held)).view(np.int64)
-                nothing = [pa.nulls(len(gram), t) for t in types]
-                columns = [*nothing, pa.array(np.full(len(gram), block)), pa.array(gram)]
-                return pa.RecordBatch.from_arrays(columns, stored.names)
-
+        """The rows with ``_size``, the number of grams that ``read`` finds in
+        the text in ``column``, and ``_logs``, the natural logarithm of the
+        text's probability for each label.
+
+        Results find their rows by the digest of the text, so a column that
+        the caller drops afterwards is not shuffled.
+        """
+        labels = len(self.labels)
+        shared = rows.sparkSession.sparkContext.broadcast(self._frequent())
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, logs = shared.value
+            places = pd.Index(keys)
             for whole in batches:
-                types = whole.schema.types
                 for start in range(0, whole.num_rows, 500):
                     batch = whole.slice(start, 500)
-                    found = np.concatenate([read(t.as_py()) for t in batch.column(place)])
-                    n = batch.num_rows
-                    columns = [*batch.columns, pa.array(np.full(n, block)), pa.nulls(n, pa.int64())]
-                    yield pa.RecordBatch.from_arrays(columns, stored.names)
-                    held.append(np.unique(found))
-                    size += len(found)
-                    if size >= BLOCK:
-                        yield distinct()
-                        block, size, held = block + 1, 0, []
-            if held:
-                yield distinct()
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            last, keys, logs = None, [], []
-
-            def look_up(wanted: np.ndarray) -> np.ndarray:
-                return logs[0][np.searchsorted(keys[0], wanted.view(np.int64))]
-
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                block = batch.column(width).to_numpy()
-                text = batch.column(width + 1).is_null().to_numpy(zero_copy_only=False)
-                change = (block[1:] != block[:-1]) | (text[1:] != text[:-1])
-                edges = np.flatnonzero(np.r_[True, change, True])
-                for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                    part = batch.slice(start, end - start)
-                    if block[start] != last:
-                        last, keys, logs = block[start], [], []
-                    if not text[start]:
-                        keys.append(part.column(width + 1).to_numpy())
-                        logs.append(np.log(part.column(width + 2).flatten().to_numpy()).reshape(-1, labels))
-                        continue
-                    if len(keys) > 1:
-                        keys, logs = [np.concatenate(keys)], [np.concatenate(logs)]
-                    for at in range(0, part.num_rows, 500):
-                        some = part.slice(at, 500)
-                        decided = decide([read(t.as_py()) for t in some.column(place)], look_up)
-                        yield pa.RecordBatch.from_arrays([*some.columns[:width], *decided], schema.names)
-
-        dealt = materialize(rows.mapInArrow(deal, stored))
-        asked = dealt.filter("_gram is not null").select("_block", F.col("_gram").alias("gram"))
-        known = asked.join(self.probabilities(asked.select("gram")), "gram")
-        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in own]
-        known = known.select(*nothing, "_block", F.col("gram").alias("_gram"), F.col("p").alias("_p"))
-        texts = dealt.filter("_gram is null").withColumn("_p", F.lit(None).cast("array<double>"))
-        return (
-            texts.unionByName(known)
-            .repartition("_block")
-            .sortWithinPartitions("_block", F.col("_gram").asc_nulls_last())
-            .mapInArrow(run, schema)
+                    found = [read(t.as_py()) for t in batch.column(1)]
+                    sizes = np.array([len(f) for f in found])
+                    ends, some = np.cumsum(sizes), sizes > 0
+                    every = np.concatenate(found).view(np.int64)
+                    place = places.get_indexer(every)  # -1, the last column, when not in the table
+                    sums = np.zeros((len(sizes), labels))
+                    if some.any():
+                        for i in range(labels):
+                            sums[some, i] = np.add.reduceat(logs[i][place], (ends - sizes)[some])
+                    rare = np.r_[0, np.cumsum(place < 0)][np.r_[0, ends]]
+                    width = np.arange(len(sizes) + 1) * labels
+                    columns = [
+                        batch.column(0),
+                        pa.array(sizes, pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(width, pa.int32()), pa.array(sums.ravel())),
+                        pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(every[place < 0])),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["_digest", "_size", "_logs", "_rare"])
+
+        text = F.col(f"`{column}`")
+        digest = F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
+        measured = materialize(
+            rows.select(digest.alias("_digest"), text)
+            .mapInArrow(look_up, "_digest binary, _size long, _logs array<double>, _rare array<long>")
+            .dropDuplicates(["_digest"])
+            .withColumn("_id", F.monotonically_increasing_id())
+        )
+        asked = measured.select("_id", F.explode("_rare").alias("gram"))
+        sums = [F.sum(F.ln(F.get("p", F.lit(i)))) for i in range(labels)]
+        others = (
+            asked.join(self.probabilities(asked.select("gram")), "gram")
+            .groupBy("_id")
+            .agg(F.array(*sums).alias("_others"))
+        )
+        both = F.zip_with("_logs", "_others", lambda a, b: a + b)
+        scored = measured.join(others, "_id", "left").select(
+            "_digest", "_size", F.coalesce(both, "_logs").alias("_logs")
         )
+        return rows.withColumn("_digest", digest).join(scored, "_digest", "left").drop("_digest")

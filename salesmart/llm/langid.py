@@ -7,10 +7,9 @@ character. The models keep every gram of their text, as tables in Spark.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,28 +66,28 @@ def identify(documents: DataFrame, models: LanguageModels | None, tolerance: flo
     if not models:
         values = ("und", 0.0, None, False)
         return own.withColumns({f.name: F.lit(v).cast(f.dataType) for f, v in zip(results, values)})
-    names, usual, spread = models.names, models.usual, models.spread
-
-    def decide(found: list[np.ndarray], logs: Callable[[np.ndarray], np.ndarray]) -> list[pa.Array]:
-        best, score = np.full(len(found), -1), np.zeros(len(found))
-        cost, accepted = np.full(len(found), np.nan), np.zeros(len(found), bool)
-        some = np.array([i for i, g in enumerate(found) if len(g)], np.int64)
-        if len(some):
-            lengths = np.array([len(found[i]) for i in some])
-            sums = np.add.reduceat(logs(np.concatenate(found)), np.cumsum(lengths) - lengths, axis=0)
-            costs = -sums / np.log(2) / lengths[:, None]
-            top = costs.argmin(axis=1)
-            lowest = costs[np.arange(len(some)), top]
-            odds = np.exp2(np.minimum(0, (lowest[:, None] - costs) * lengths[:, None]))
-            best[some], score[some], cost[some] = top, 1 / odds.sum(axis=1), lowest
-            limit = usual[top] + 1 + tolerance * spread[top] / np.sqrt(lengths)
-            accepted[some] = lowest <= limit
-        named = [names[i] if i >= 0 else "und" for i in best]
-        return [
-            pa.array(named, pa.string()),
-            pa.array(score),
-            pa.array(cost, mask=np.isnan(cost)),
-            pa.array(accepted),
-        ]
-
-    return models.grams.judge(own, "text", lambda text: grams(codes(text or "", True)), results, decide)
+
+    def of_top(values: list) -> Column:
+        return F.get(F.array(*map(F.lit, values)), F.col("_top"))
+
+    read = models.grams.with_likelihoods(own, "text", lambda text: grams(codes(text or "", True)))
+    # NULL without letters, as are then the costs.
+    size = F.nullif("_size", F.lit(0))
+    costs = F.transform("_logs", lambda log: -log / math.log(2) / size)
+    lowest = F.col("cross_entropy")
+    odds = F.aggregate(
+        "_costs", F.lit(0.0), lambda total, cost: total + F.pow(F.lit(2.0), F.least(F.lit(0.0), (lowest - cost) * size))
+    )
+    limit = of_top(models.usual.tolist()) + 1 + tolerance * of_top(models.spread.tolist()) / F.sqrt(size)
+    return (
+        read.withColumn("_costs", costs)
+        .withColumn("cross_entropy", F.array_min("_costs"))
+        .withColumn("_top", (F.array_position("_costs", lowest) - 1).cast("int"))
+        .select(
+            *[F.col(f"`{name}`") for name in own.columns],
+            F.coalesce(of_top(models.names), F.lit("und")).alias("lang_pred"),
+            F.when(size.isNotNull(), 1 / odds).otherwise(0.0).alias("score"),
+            "cross_entropy",
+            F.coalesce(lowest <= limit, F.lit(False)).alias("accepted"),
+        )
+    )

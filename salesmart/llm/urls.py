@@ -9,13 +9,8 @@ log-likelihoods, against a threshold calibrated on all labelled URLs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesmart.functions.ordering import materialize
 from salesmart.llm.chargrams import GramModels, codes, gram_counts, grams
@@ -56,16 +51,9 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colum
 
 def _scored(urls: DataFrame, models: GramModels) -> DataFrame:
     """Add ``score``: how much likelier per character the URL is as an accepted one."""
-    allow, block = map(models.labels.index, ("allow", "block"))
-
-    def decide(found: list[np.ndarray], logs: Callable[[np.ndarray], np.ndarray]) -> list[pa.Array]:
-        each = logs(np.concatenate(found))
-        sizes = np.array([len(f) for f in found])
-        sums = np.add.reduceat(each[:, allow] - each[:, block], np.cumsum(sizes) - sizes)
-        return [pa.array(sums / sizes)]
-
-    results = [T.StructField("score", T.DoubleType())]
-    return models.judge(urls, "url", lambda url: grams(codes(url or " ", False)), results, decide)
+    allow, block = (F.get("_logs", F.lit(models.labels.index(v))) for v in ("allow", "block"))
+    read = models.with_likelihoods(urls, "url", lambda url: grams(codes(url or " ", False)))
+    return read.withColumn("score", (allow - block) / F.col("_size")).drop("_size", "_logs")
 
 
 def _threshold(labelled: DataFrame) -> float:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import re
 from collections import Counter
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm import bpe, chargrams, langid, licenses, mixing, neardup, neighbours, pages, quality, suffixes, urls
+from salesmart.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -142,6 +144,33 @@ def test_models_keep_the_rarest_grams(spark):
     assert found["lang_pred"] == "a" and found["score"] > 0.9
 
 
+def test_scoring_neither_stores_nor_shuffles_texts(spark):
+    table = spark.createDataFrame([("the cat " * 9, "en"), ("le chat " * 9, "fr")], "text string, lang string")
+    models = langid.learn_languages(table)
+    stored = glob.glob(f"{shared_dir(spark)}/table-*")
+    found = langid.identify(table, models).select("lang_pred")
+    for path in set(glob.glob(f"{shared_dir(spark)}/table-*")) - set(stored):
+        assert "text" not in spark.read.parquet(path).columns
+    joined = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in joined and "MapInArrow" not in joined
+    assert sorted(r["lang_pred"] for r in found.collect()) == ["en", "fr"]
+
+
+def test_grams_outside_the_table_count_as_much(spark, monkeypatch):
+    texts = {"en": "the cat and the dog with that thing", "fr": "le chat est dans une maison avec elle"}
+    table = spark.createDataFrame([(t, k) for k, t in texts.items()] * 3, "text string, lang string")
+    models = langid.learn_languages(table)
+    asked = [("that dog sat",), ("une maison",), ("une maison",), ("xyz",), ("12 !",), ("",), (None,)]
+    asked = spark.createDataFrame(asked, "text string")
+    want = sorted(map(tuple, langid.identify(asked, models).fillna("null", "text").collect()))
+    for size in (0, 60):
+        monkeypatch.setattr(chargrams, "TABLE", size)
+        found = sorted(map(tuple, langid.identify(asked, models).fillna("null", "text").collect()))
+        assert [r[:2] for r in found] == [r[:2] for r in want] and len(found) == 7
+        for got, row in zip(found, want):
+            assert got[2:] == pytest.approx(row[2:])
+
+
 def test_model_probabilities_add_up_to_one(spark):
     table = spark.createDataFrame([("a", "abcab bca"), ("b", "cab")], "label string, text string")
     models = langid.LanguageModels(chargrams.gram_counts(table, True)).grams
